@@ -98,3 +98,94 @@ def instrument_identity_resolution(spark: SparkSession, folder: str) -> DataFram
     rows = stored.unionByName(landed)
     rows = rows.filter(F.col("financial_type").isNull() | (F.col("financial_type") != CASH))
     return resolve_identities(rows)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, written independently of
+# the Spark plans; tests compare the two.
+
+_NON_CASH = "financial_type IS NOT NULL AND financial_type <> 'CASH'"
+
+NON_CASH_POSITIONS_SQL = f"SELECT * FROM holdings WHERE {_NON_CASH}"
+
+ASSET_CLASS_MIX_SQL = """SELECT source, data_date, financial_type, market_value, n_rows,
+       market_value / nullif(sum(market_value) OVER (PARTITION BY source, data_date), 0) AS share
+FROM (SELECT source, data_date, financial_type, sum(market_value) AS market_value, count(*) AS n_rows
+      FROM holdings GROUP BY ALL)"""
+
+INSTRUMENT_EXPOSURE_SQL = f"""SELECT financial_type, symbol, data_date, count(DISTINCT source) AS n_funds,
+       count(*) AS n_rows, sum(quantity) AS total_quantity, sum(market_value) AS total_market_value
+FROM holdings WHERE {_NON_CASH} GROUP BY financial_type, symbol, data_date"""
+
+TOP_HOLDINGS_PER_FUND_SQL = f"""WITH totals AS (
+  SELECT source, data_date, sum(market_value) AS total FROM holdings GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source, data_date ORDER BY market_value DESC, symbol) AS rn
+  FROM holdings WHERE {_NON_CASH}
+)
+SELECT r.source, r.data_date, CAST(r.rn AS INTEGER) AS rank, r.financial_type, r.symbol, r.market_value,
+       r.market_value / nullif(t.total, 0) AS weight
+FROM ranked r JOIN totals t USING (source, data_date) WHERE r.rn <= 10"""
+
+POSITION_CHANGES_SQL = f"""WITH rows AS (SELECT DISTINCT * FROM holdings WHERE {_NON_CASH}),
+q AS (SELECT source, data_date, financial_type, symbol, sum(quantity) AS quantity FROM rows GROUP BY ALL),
+dates AS (
+  SELECT source, data_date, lag(data_date) OVER (PARTITION BY source ORDER BY data_date) AS prev_date
+  FROM (SELECT DISTINCT source, data_date FROM rows)
+), steps AS (SELECT * FROM dates WHERE prev_date IS NOT NULL),
+keys AS (
+  SELECT s.source, s.data_date, s.prev_date, q.financial_type, q.symbol
+  FROM steps s JOIN q ON q.source = s.source AND q.data_date IN (s.data_date, s.prev_date)
+  GROUP BY ALL
+)
+SELECT k.source, k.data_date, k.prev_date, k.financial_type, k.symbol,
+       p.quantity AS prev_quantity, c.quantity AS quantity,
+       CASE WHEN c.symbol IS NULL THEN 0 ELSE c.quantity END
+         - CASE WHEN p.symbol IS NULL THEN 0 ELSE p.quantity END AS delta,
+       CASE WHEN p.symbol IS NULL THEN 'opened' WHEN c.symbol IS NULL THEN 'closed'
+            WHEN c.quantity IS NOT DISTINCT FROM p.quantity THEN 'unchanged' ELSE 'changed' END AS change
+FROM keys k
+LEFT JOIN q c ON c.source = k.source AND c.data_date = k.data_date
+  AND c.financial_type = k.financial_type AND c.symbol = k.symbol
+LEFT JOIN q p ON p.source = k.source AND p.data_date = k.prev_date
+  AND p.financial_type = k.financial_type AND p.symbol = k.symbol"""
+
+POSITIONS_AS_OF_SQL = """SELECT h.* FROM holdings h JOIN (
+  SELECT source, max(data_date) AS d FROM holdings WHERE data_date <= DATE '2024-12-31' GROUP BY source
+) l ON h.source = l.source AND h.data_date = l.d"""
+
+_MONTHS_CTE = """present AS (SELECT DISTINCT source, CAST(date_trunc('month', data_date) AS DATE) AS date_month FROM holdings),
+spans AS (SELECT source, min(date_month) AS f, max(date_month) AS l FROM present GROUP BY source),
+missing AS (
+  SELECT source, CAST(unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS DATE) AS date_month FROM spans
+  EXCEPT SELECT source, date_month FROM present
+)"""
+
+MISSING_MONTHLY_REPORTS_SQL = f"WITH {_MONTHS_CTE} SELECT * FROM missing"
+
+FUND_COVERAGE_SQL = f"""WITH {_MONTHS_CTE}
+SELECT h.source, min(data_date) AS first_date, max(data_date) AS last_date,
+       count(DISTINCT data_date) AS n_report_dates,
+       coalesce((SELECT count(*) FROM missing m WHERE m.source = h.source), 0) AS n_missing_months,
+       count(*) AS n_rows, count(*) FILTER (WHERE {_NON_CASH}) AS n_non_cash
+FROM holdings h GROUP BY h.source"""
+
+DUPLICATE_POSITIONS_SQL = """SELECT source, data_date, financial_type, symbol, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM holdings x
+          WHERE x.source = h.source AND x.data_date = h.data_date
+            AND x.financial_type IS NOT DISTINCT FROM h.financial_type AND x.symbol = h.symbol)) AS n_distinct
+FROM holdings h GROUP BY source, data_date, financial_type, symbol HAVING count(*) >= 2"""
+
+REPORT_DATE_CHECK_SQL = """SELECT source, data_date, last_day(data_date) AS month_end,
+       CAST(last_day(data_date) - data_date AS INTEGER) AS days_short, count(*) AS n_rows
+FROM holdings GROUP BY source, data_date HAVING data_date <> last_day(data_date)"""
+
+UNKNOWN_ASSET_CLASSES_SQL = """SELECT source, financial_type, count(*) AS n_rows, min(data_date) AS first_date,
+       max(data_date) AS last_date
+FROM holdings WHERE financial_type IS NULL OR financial_type NOT IN ('Equities', 'Government Bond', 'CASH')
+GROUP BY source, financial_type"""
+
+CROSS_FUND_PRICE_DISPERSION_SQL = f"""SELECT financial_type, symbol, data_date, count(DISTINCT source) AS n_funds,
+       min(price) AS min_price, max(price) AS max_price,
+       CASE WHEN min(price) > 0 THEN (max(price) - min(price)) / min(price) * 100 END AS spread_pct
+FROM holdings WHERE {_NON_CASH} AND price IS NOT NULL
+GROUP BY financial_type, symbol, data_date HAVING count(DISTINCT source) >= 2"""

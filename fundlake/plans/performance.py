@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators import performance as ops
 from fundlake.plans import context
+from fundlake.plans.prices import PRICES_CTE
 
 
 def fund_month_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +53,81 @@ def opening_price_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def cumulative_fund_return(spark: SparkSession, folder: str) -> DataFrame:
     """Chain-linked cumulative return of each fund to date."""
     return ops.cumulative_returns(fund_returns(spark, folder))
+
+
+# Reference SQL (DuckDB dialect), written independently of the Spark plans:
+# the all-months meaning is stated as the plain fan-out join it describes.
+
+_TOTALS_CTE = f"""{PRICES_CTE}, pos AS (
+  SELECT *, CAST(date_trunc('month', data_date) AS DATE) AS date_month FROM holdings
+  WHERE financial_type IS NOT NULL AND financial_type <> 'CASH'
+), totals AS (
+  SELECT p.source, p.date_month, sum(p.realised_pl) AS total_pl, sum(p.market_value) AS fund_mv_end,
+         sum(p.quantity * o.open_price) AS fund_mv_start,
+         count(*) FILTER (WHERE p.quantity IS NULL OR o.open_price IS NULL) AS n_unpriced
+  FROM pos p LEFT JOIN month_open o
+    ON p.financial_type = o.financial_type AND p.symbol = o.symbol AND p.date_month = o.date_month
+  GROUP BY p.source, p.date_month
+), returns AS (
+  SELECT source, date_month, total_pl, fund_mv_end, fund_mv_start,
+         (fund_mv_end - fund_mv_start + total_pl) / nullif(fund_mv_start, 0) * 100 AS rate_of_return,
+         n_unpriced
+  FROM totals
+), pos_id AS (
+  SELECT *, row_number() OVER () AS rid FROM pos
+), fanout AS (
+  SELECT p.rid, p.source, p.date_month, p.realised_pl, p.market_value, p.quantity, o.open_price,
+         o.symbol IS NOT NULL AS matched
+  FROM pos_id p LEFT JOIN month_open o ON p.financial_type = o.financial_type AND p.symbol = o.symbol
+), returns_all AS (
+  SELECT source, date_month, total_pl, fund_mv_end, fund_mv_start,
+         (fund_mv_end - fund_mv_start + total_pl) / nullif(fund_mv_start, 0) * 100 AS rate_of_return,
+         n_unpriced
+  FROM (
+    SELECT source, date_month, sum(realised_pl) AS total_pl, sum(market_value) AS fund_mv_end,
+           sum(quantity * open_price) AS fund_mv_start,
+           count(DISTINCT rid) FILTER (WHERE NOT matched) AS n_unpriced
+    FROM fanout GROUP BY source, date_month)
+)"""
+
+FUND_MONTH_TOTALS_SQL = f"WITH {_TOTALS_CTE} SELECT * FROM totals"
+
+FUND_RETURNS_SQL = f"WITH {_TOTALS_CTE} SELECT * FROM returns"
+
+FUND_RETURNS_ALL_MONTHS_SQL = f"WITH {_TOTALS_CTE} SELECT * FROM returns_all"
+
+_BEST = """SELECT date_month, source AS fund_name, rate_of_return FROM (
+  SELECT *, row_number() OVER (PARTITION BY date_month ORDER BY rate_of_return DESC NULLS LAST, source) AS rn
+  FROM {src}) WHERE rn = 1 ORDER BY date_month"""
+
+BEST_FUND_SQL = f"WITH {_TOTALS_CTE} " + _BEST.format(src="returns")
+
+BEST_FUND_ALL_MONTHS_SQL = f"WITH {_TOTALS_CTE} " + _BEST.format(src="returns_all")
+
+TOP_K_FUNDS_SQL = f"""WITH {_TOTALS_CTE}
+SELECT date_month, CAST(rn AS INTEGER) AS rank, source, rate_of_return FROM (
+  SELECT *, row_number() OVER (PARTITION BY date_month ORDER BY rate_of_return DESC NULLS LAST, source) AS rn
+  FROM returns) WHERE rn <= 3"""
+
+FUND_RANK_PER_MONTH_SQL = f"""WITH {_TOTALS_CTE}
+SELECT source, date_month, rate_of_return,
+       CAST(row_number() OVER (PARTITION BY date_month ORDER BY rate_of_return DESC NULLS LAST, source) AS INTEGER) AS rank,
+       count(*) OVER (PARTITION BY date_month) AS n_funds
+FROM returns"""
+
+OPENING_PRICE_LOOKUP_SQL = f"""WITH {_TOTALS_CTE},
+hist AS (SELECT financial_type, symbol, count(*) AS n, sum(open_price) AS s FROM month_open GROUP BY 1, 2)
+SELECT p.source, p.data_date, p.financial_type, p.symbol, o.open_date, o.open_price,
+       coalesce(h.n, 0) AS n_open_months, h.s AS sum_open_prices
+FROM pos p
+LEFT JOIN month_open o ON p.financial_type = o.financial_type AND p.symbol = o.symbol AND p.date_month = o.date_month
+LEFT JOIN hist h ON p.financial_type = h.financial_type AND p.symbol = h.symbol"""
+
+CUMULATIVE_FUND_RETURN_SQL = f"""WITH {_TOTALS_CTE}
+SELECT r.source, r.date_month, r.rate_of_return,
+       coalesce((SELECT (product(1 + x.rate_of_return / 100) - 1) * 100 FROM returns x
+                 WHERE x.source = r.source AND x.date_month <= r.date_month AND x.rate_of_return IS NOT NULL), 0)
+         AS cum_return,
+       (SELECT count(x.rate_of_return) FROM returns x WHERE x.source = r.source AND x.date_month <= r.date_month)
+         AS n_months_used
+FROM returns r"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import reconcile as ops
 from fundlake.plans import context
+from fundlake.plans.prices import PRICES_CTE
 
 
 def price_reconciliation(spark: SparkSession, folder: str, funds: Sequence[str] | None = None) -> DataFrame:
@@ -87,3 +88,61 @@ def sampled_reconciliation(spark: SparkSession, folder: str, fraction: float = 0
     """A repeatable random sample of the reconciliation for spot checks."""
     recon = _recon(spark, folder, keep=["row_key"])
     return ops.sample_rows(recon, fraction, seed, "row_key").drop("row_key")
+
+
+# Reference SQL (DuckDB dialect), written independently of the Spark plans:
+# DuckDB's native ASOF JOIN against the sort-and-carry-forward plan above.
+
+_RECON_CTE = f"""{PRICES_CTE}, recon AS (
+  SELECT h.source, h.data_date, h.symbol, h.financial_type AS fin_type,
+         d.price_date AS ref_price_date, d.price AS ref_price, h.price AS fund_price,
+         h.price - d.price AS diff
+  FROM (SELECT * FROM holdings WHERE financial_type IS NOT NULL AND financial_type <> 'CASH') h
+  ASOF LEFT JOIN daily d
+    ON h.financial_type = d.financial_type AND h.symbol = d.symbol AND h.data_date >= d.price_date
+)"""
+
+PRICE_RECONCILIATION_SQL = f"""WITH {_RECON_CTE}
+SELECT * FROM recon ORDER BY fin_type DESC, data_date, source, symbol"""
+
+PRICE_RECONCILIATION_ONE_FUND_SQL = f"""WITH {_RECON_CTE},
+biggest AS (SELECT source FROM holdings GROUP BY source ORDER BY count(*) DESC, source LIMIT 1)
+SELECT * FROM recon WHERE source = (SELECT source FROM biggest)
+ORDER BY fin_type DESC, data_date, source, symbol"""
+
+EXACT_PRICE_LOOKUP_SQL = f"""WITH {PRICES_CTE}
+SELECT h.source, h.data_date, h.financial_type, h.symbol, d.price_date IS NOT NULL AS has_exact,
+       d.price AS exact_price
+FROM holdings h LEFT JOIN daily d
+  ON h.financial_type = d.financial_type AND h.symbol = d.symbol AND h.data_date = d.price_date
+WHERE h.financial_type IN ('Equities', 'Government Bond')"""
+
+ASOF_PRICE_LOOKUP_SQL = f"""WITH {PRICES_CTE}
+SELECT h.source, h.data_date, h.financial_type, h.symbol, d.price_date AS matched_date, d.price AS matched_price
+FROM holdings h ASOF LEFT JOIN daily d
+  ON h.financial_type = d.financial_type AND h.symbol = d.symbol AND h.data_date >= d.price_date"""
+
+STALE_REFERENCE_PRICES_SQL = f"""WITH {_RECON_CTE}
+SELECT *, CAST(data_date - ref_price_date AS INTEGER) AS age_days FROM recon
+WHERE ref_price_date IS NOT NULL AND data_date - ref_price_date > 5"""
+
+UNPRICED_POSITIONS_SQL = f"""WITH {_RECON_CTE}
+SELECT source, data_date, fin_type, symbol, fund_price,
+       CASE WHEN fin_type NOT IN ('Equities', 'Government Bond') THEN 'unknown_class'
+            WHEN NOT EXISTS (SELECT 1 FROM daily d WHERE d.financial_type = r.fin_type AND d.symbol = r.symbol)
+              THEN 'never_priced'
+            ELSE 'not_yet_priced' END AS reason
+FROM recon r WHERE ref_price_date IS NULL"""
+
+RECONCILIATION_SUMMARY_SQL = f"""WITH {_RECON_CTE}
+SELECT source, data_date, count(*) AS n_positions,
+       count(*) FILTER (WHERE ref_price_date = data_date) AS n_exact,
+       count(*) FILTER (WHERE ref_price_date < data_date) AS n_earlier,
+       count(*) FILTER (WHERE ref_price_date IS NULL) AS n_unpriced,
+       count(*) FILTER (WHERE diff IS NOT NULL AND diff <> 0) AS n_breaks,
+       sum(abs(diff)) AS sum_abs_diff, max(abs(diff)) AS max_abs_diff
+FROM recon GROUP BY source, data_date"""
+
+LARGE_PRICE_BREAKS_SQL = f"""WITH {_RECON_CTE}
+SELECT *, diff / ref_price * 100 AS break_pct FROM recon
+WHERE diff IS NOT NULL AND ref_price <> 0 AND abs(diff) / abs(ref_price) * 100 > 1.0"""
