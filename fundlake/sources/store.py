@@ -125,3 +125,20 @@ def export_positions_csv(rows: DataFrame, path: str, date_format: str = "yyyy-MM
         .partitionBy("fund", "report_date")
         .csv(path)
     )
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table has been written at ``path`` (a completed
+    write leaves its ``_SUCCESS`` marker; a folder left by a failed write does
+    not count)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path`` read with ``schema``, or no rows when none was written yet."""
+    if table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
