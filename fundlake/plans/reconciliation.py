@@ -146,3 +146,14 @@ FROM recon GROUP BY source, data_date"""
 LARGE_PRICE_BREAKS_SQL = f"""WITH {_RECON_CTE}
 SELECT *, diff / ref_price * 100 AS break_pct FROM recon
 WHERE diff IS NOT NULL AND ref_price <> 0 AND abs(diff) / abs(ref_price) * 100 > 1.0"""
+
+
+def point_in_time_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile each landed position against the prices known when its report arrived."""
+    from fundlake.operators.pit import reconcile_as_known
+
+    parse = context.reports(spark, folder)
+    rows = parse.positions_with_file().join(
+        parse.manifest_ok.select("file_id", F.col("arrived_at").alias("known_at")), "file_id"
+    )
+    return reconcile_as_known(rows, context.prices(spark, folder))
