@@ -50,3 +50,20 @@ def streaming_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return stream_prices.read_latest(spark, base + "/latest")
+
+
+def streaming_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the reconciliation of landed positions current as files and quotes stream in."""
+    from fundlake.streaming import reconcile as stream_recon
+
+    base = work_dir(spark, "streaming_reconciliation", folder)
+    query = stream_recon.start_reconciliation(
+        table_stream(spark, folder, "report_files"),
+        table_stream(spark, folder, "equity_prices"),
+        table_stream(spark, folder, "bond_prices"),
+        read_table(spark, folder, "report_lines"),
+        base,
+        base + "/_checkpoint",
+    )
+    query.awaitTermination()
+    return stream_recon.read_reconciliation(spark, base)

@@ -128,13 +128,19 @@ def export_positions_csv(rows: DataFrame, path: str, date_format: str = "yyyy-MM
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path`` (a completed
-    write leaves its ``_SUCCESS`` marker; a folder left by a failed write does
-    not count)."""
+    """True when a Parquet table has been written at ``path``: the folder holds
+    a data file or a partition folder.  A folder left by a failed write holds
+    only hidden entries (``_temporary``) and does not count."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    if not fs.exists(hadoop_path):
+        return False
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
