@@ -60,38 +60,56 @@ def top_holdings(positions: DataFrame, k: int = 10) -> DataFrame:
 
 def position_changes(positions: DataFrame) -> DataFrame:
     """Instruments opened, closed, resized or unchanged between each fund's
-    consecutive report dates (exact duplicate rows counted once)."""
-    keys = ["source", "financial_type", "symbol"]
+    consecutive report dates (exact duplicate rows counted once).
+
+    Each fund-date-instrument quantity is emitted twice: as the current side
+    of its own date and as the previous side of the fund's next date.  One
+    grouped aggregation then pairs the two sides, with no outer join.
+    """
+    keys = ["financial_type", "symbol"]
     rows = non_cash(positions).select(*POSITION_COLUMNS).distinct()
-    qty = rows.groupBy("source", "data_date", "financial_type", "symbol").agg(F.sum("quantity").alias("quantity"))
-    # Consecutive report dates per fund: one row per fund-date in the window.
-    dates = rows.select("source", "data_date").distinct()
-    dates = dates.withColumn(
-        "prev_date", F.lag("data_date").over(Window.partitionBy("source").orderBy("data_date"))
+    qty = rows.groupBy("source", "data_date", *keys).agg(F.sum("quantity").alias("quantity"))
+    # Consecutive report dates: one small row per fund and date.
+    by_fund = Window.partitionBy("source").orderBy("data_date")
+    dates = (
+        rows.select("source", "data_date")
+        .distinct()
+        .select(
+            "source",
+            "data_date",
+            F.lag("data_date").over(by_fund).alias("prev_date"),
+            F.lead("data_date").over(by_fund).alias("next_date"),
+        )
+    )
+    linked = qty.join(dates, ["source", "data_date"])
+    current = linked.filter(F.col("prev_date").isNotNull()).select(
+        "source", "data_date", "prev_date", *keys,
+        F.lit(True).alias("_cur"), F.col("quantity").alias("_q"), F.lit(None).cast("double").alias("_pq"),
     )
-    steps = dates.filter(F.col("prev_date").isNotNull())
-    current = steps.join(qty, ["source", "data_date"]).select(
-        *keys, "data_date", "prev_date", "quantity", F.lit(True).alias("_cur")
+    previous = linked.filter(F.col("next_date").isNotNull()).select(
+        "source", F.col("next_date").alias("data_date"), F.col("data_date").alias("prev_date"), *keys,
+        F.lit(False).alias("_cur"), F.lit(None).cast("double").alias("_q"), F.col("quantity").alias("_pq"),
     )
-    previous = steps.join(
-        qty.withColumnRenamed("data_date", "prev_date").withColumnRenamed("quantity", "prev_quantity"),
-        ["source", "prev_date"],
-    ).select(*keys, "data_date", "prev_date", "prev_quantity", F.lit(True).alias("_prev"))
-    both = current.join(previous, [*keys, "data_date", "prev_date"], "full_outer")
+    paired = current.unionByName(previous).groupBy("source", "data_date", "prev_date", *keys).agg(
+        F.max(F.col("_cur").cast("int")).alias("_has_cur"),
+        F.max((~F.col("_cur")).cast("int")).alias("_has_prev"),
+        F.max("_q").alias("quantity"),
+        F.max("_pq").alias("prev_quantity"),
+    )
+    cur, prev = F.col("_has_cur") == 1, F.col("_has_prev") == 1
     change = (
-        F.when(F.col("_prev").isNull(), F.lit("opened"))
-        .when(F.col("_cur").isNull(), F.lit("closed"))
+        F.when(~prev, F.lit("opened"))
+        .when(~cur, F.lit("closed"))
         .when(F.col("quantity").eqNullSafe(F.col("prev_quantity")), F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
-    q_now = F.when(F.col("_cur").isNull(), F.lit(0.0)).otherwise(F.col("quantity"))
-    q_before = F.when(F.col("_prev").isNull(), F.lit(0.0)).otherwise(F.col("prev_quantity"))
-    return both.select(
+    q_now = F.when(cur, F.col("quantity")).otherwise(F.lit(0.0))
+    q_before = F.when(prev, F.col("prev_quantity")).otherwise(F.lit(0.0))
+    return paired.select(
         "source",
         "data_date",
         "prev_date",
-        "financial_type",
-        "symbol",
+        *keys,
         "prev_quantity",
         "quantity",
         (q_now - q_before).alias("delta"),

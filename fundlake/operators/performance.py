@@ -7,9 +7,9 @@ meanings are offered:
 * ``same_month`` (:func:`fund_month_totals`): each position meets the opening
   price of its own report month, the documented meaning;
 * ``all_months`` (:func:`fund_month_totals_all_months`): each position meets
-  the opening price of every month of its instrument, as the original report
-  query computed.  It is evaluated from per-instrument pre-aggregates
-  (months and summed opening prices), never by multiplying rows.
+  the opening price of every month of its instrument, so P/L and closing
+  value count once per priced month.  It is evaluated from per-instrument
+  pre-aggregates (months and summed opening prices), never by multiplying rows.
 
 Returns are ``(end - start + realised P/L) / start x 100``, null when the
 opening value is null or zero.

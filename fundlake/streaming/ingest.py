@@ -1,6 +1,6 @@
 """Continuous ingest of landed report files.
 
-Each micro-batch of delivered files is admitted, parsed and judged with the
+Each micro-batch of delivered files is admitted, parsed and checked with the
 same plan as the batch load (:mod:`fundlake.sources.reports`), its lines read
 from the line table.  Positions and rejects are written to partitions named
 by the batch id, replaced on replay, so a file is loaded exactly once across
