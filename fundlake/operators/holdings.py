@@ -146,6 +146,31 @@ def most_held_instruments(positions: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("est_rows"), "financial_type", "symbol").limit(k)
 
 
+def fund_concentration(positions: DataFrame, top: int = 10) -> DataFrame:
+    """Per fund and report date, how concentrated the non-cash book is.
+
+    ``hhi`` is the Herfindahl index of market-value weights (sum of squared
+    weights, 1 for a single holding); ``top_share`` is the weight of the
+    ``top`` largest positions.  Weights use non-cash market value only; both
+    are null when that total is zero or null.
+    """
+    rows = non_cash(positions).filter(F.col("market_value").isNotNull())
+    w = Window.partitionBy(*REPORT_KEYS)
+    ranked = Window.partitionBy(*REPORT_KEYS).orderBy(F.col("market_value").desc(), F.col("symbol").asc())
+    weighted = rows.select(
+        *REPORT_KEYS,
+        "market_value",
+        F.sum("market_value").over(w).alias("_total"),
+        F.row_number().over(ranked).alias("_rank"),
+    )
+    weight = F.when(F.col("_total") != 0, F.col("market_value") / F.col("_total"))
+    return weighted.groupBy(*REPORT_KEYS).agg(
+        F.count(F.lit(1)).alias("n_positions"),
+        F.sum(weight * weight).alias("hhi"),
+        F.sum(F.when(F.col("_rank") <= top, weight)).alias("top_share"),
+    )
+
+
 def cross_fund_price_dispersion(positions: DataFrame) -> DataFrame:
     """Instruments priced by two or more funds on the same date, with the spread."""
     rows = non_cash(positions).filter(F.col("price").isNotNull())

@@ -90,6 +90,11 @@ def cross_fund_price_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     return ops.cross_fund_price_dispersion(_h(spark, folder))
 
 
+def fund_concentration(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """Per fund and report date: Herfindahl index and top-10 share of the non-cash book."""
+    return ops.fund_concentration(_h(spark, folder), top)
+
+
 def instrument_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Identifiers grouped into instrument identities by the links positions make."""
     cols = ["financial_type", "symbol", "inst_id"]
@@ -189,3 +194,13 @@ CROSS_FUND_PRICE_DISPERSION_SQL = f"""SELECT financial_type, symbol, data_date,
        CASE WHEN min(price) > 0 THEN (max(price) - min(price)) / min(price) * 100 END AS spread_pct
 FROM holdings WHERE {_NON_CASH} AND price IS NOT NULL
 GROUP BY financial_type, symbol, data_date HAVING count(DISTINCT source) >= 2"""
+
+FUND_CONCENTRATION_SQL = f"""WITH rows AS (
+  SELECT source, data_date, symbol, market_value,
+         market_value / nullif(sum(market_value) OVER (PARTITION BY source, data_date), 0) AS w,
+         row_number() OVER (PARTITION BY source, data_date ORDER BY market_value DESC, symbol) AS rn
+  FROM holdings WHERE {_NON_CASH} AND market_value IS NOT NULL
+)
+SELECT source, data_date, count(*) AS n_positions, sum(w * w) AS hhi,
+       sum(CASE WHEN rn <= 10 THEN w END) AS top_share
+FROM rows GROUP BY source, data_date"""
