@@ -87,10 +87,8 @@ def late_price_rows(equity_prices: DataFrame, bond_prices: DataFrame, max_delay_
     eq = equity_rows(equity_prices).withColumn("feed", F.lit("equity"))
     bd = bond_rows(bond_prices).withColumn("feed", F.lit("bond"))
     rows = eq.unionByName(bd)
-    delay = (
-        F.unix_micros(F.col("received_at").cast("timestamp"))
-        - F.unix_micros(F.col("price_time").cast("timestamp"))
-    ) / F.lit(3_600_000_000.0)
+    # Difference of the zone-free timestamps, independent of the session zone.
+    delay = F.timestamp_diff("MICROSECOND", F.col("price_time"), F.col("received_at")) / F.lit(3_600_000_000.0)
     return (
         rows.withColumn("delay_hours", delay)
         .filter(F.col("delay_hours") > F.lit(float(max_delay_hours)))
