@@ -6,8 +6,9 @@ Three ways to bring landed reports into the positions table:
   the rows of its accepted files (a fund whose files were all rejected is
   left empty) and leaves every other fund untouched;
 * :func:`resumable_refresh` does the same in pieces (groups of funds by
-  hash), recording each finished piece in a durable progress log, so a run
-  stopped part-way is finished by the next run without redoing or losing work;
+  hash): the parse is staged once, and each finished piece is recorded in a
+  durable progress log, so a run stopped part-way is finished by the next run
+  without redoing or losing work;
 * :func:`merge_report_months` replaces single fund-months with the rows of
   the latest-arrived accepted file for that fund and date.
 
@@ -19,8 +20,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundlake.schema import POSITION_COLUMNS, POSITIONS_SCHEMA
+from fundlake.session import ensure_checkpoint_dir
 from fundlake.sources import store
 from fundlake.sources.reports import ReportParse
 
@@ -43,7 +46,9 @@ def _empty_seen_funds(parse: ReportParse, rows: DataFrame, piece_filter=None) ->
 
 def refresh_funds(spark: SparkSession, parse: ReportParse, path: str) -> None:
     """Replace each seen fund's partition with its newly parsed rows."""
-    rows = parse.positions()
+    ensure_checkpoint_dir(spark)
+    # Parsed once: the rows are written and their funds listed.
+    rows = parse.positions().checkpoint()
     store.replace_partitions(rows, path)
     empty = _empty_seen_funds(parse, rows)
     if empty:
@@ -65,30 +70,57 @@ def resumable_refresh(
 ) -> int:
     """The refresh of :func:`refresh_funds`, done piece by piece.
 
-    Funds are split into ``pieces`` groups by a hash of their name.  After a
-    group is written its number is appended to the progress log at ``log``;
-    a later call with the same ``run_key`` skips logged groups.  ``max_pieces``
-    bounds the work of one call.  Returns the number of pieces left.
+    The landed positions are parsed once and staged next to the progress log,
+    partitioned by piece (a hash of the fund name), together with the list of
+    seen funds.  After a piece is written its number is appended to the
+    progress log at ``log``; a later call with the same ``run_key`` skips
+    logged pieces and reads the staged rows instead of parsing again.
+    ``max_pieces`` bounds the work of one call.  Returns the number of pieces
+    left.
     """
-    try:
-        done_rows = spark.read.schema(PROGRESS_SCHEMA).parquet(log).filter(F.col("run_key") == run_key).collect()
-    except Exception:
-        done_rows = []
-    done = {r["piece"] for r in done_rows}
+    done = {r["piece"] for r in _logged(spark, log, run_key)}
+    stage = f"{log}_staged/{_safe(run_key)}"
+    if STAGED not in done:
+        piece = _piece(pieces).alias("piece")
+        parse.positions().select(*POSITION_COLUMNS, piece).write.mode("overwrite").partitionBy("piece").parquet(
+            stage + "/rows"
+        )
+        seen_funds(parse).select("source", piece).write.mode("overwrite").parquet(stage + "/seen")
+        _log(spark, log, run_key, STAGED)
     todo = [p for p in range(pieces) if p not in done]
-    rows = parse.positions()
+    rows_schema = T.StructType(list(POSITIONS_SCHEMA.fields) + [T.StructField("piece", T.IntegerType())])
     for count, piece in enumerate(todo):
         if max_pieces is not None and count >= max_pieces:
             return len(todo) - count
-        in_piece = _piece(pieces) == piece
-        store.replace_partitions(rows.filter(in_piece), path)
-        empty = _empty_seen_funds(parse, rows.filter(in_piece), in_piece)
+        rows = store.read_or_empty(spark, stage + "/rows", rows_schema).filter(F.col("piece") == piece)
+        store.replace_partitions(rows.select(*POSITION_COLUMNS), path)
+        seen = spark.read.parquet(stage + "/seen").filter(F.col("piece") == piece)
+        loaded = rows.select("source").distinct()
+        # Fund names only: one small row per fund.
+        empty = [r["source"] for r in seen.join(loaded, "source", "left_anti").collect()]
         if empty:
             store.empty_partitions(spark, path, [{"source": f} for f in empty], POSITIONS_SCHEMA)
-        spark.createDataFrame([(run_key, piece)], PROGRESS_SCHEMA).write.mode("append").parquet(log)
+        _log(spark, log, run_key, piece)
     return 0
 
 
+STAGED = -1
+
+
+def _logged(spark: SparkSession, log: str, run_key: str) -> list:
+    if not store.table_exists(spark, log):
+        return []
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(log).filter(F.col("run_key") == run_key).collect()
+
+
+def _log(spark: SparkSession, log: str, run_key: str, piece: int) -> None:
+    spark.createDataFrame([(run_key, piece)], PROGRESS_SCHEMA).write.mode("append").parquet(log)
+
+
+def _safe(key: str) -> str:
+    return "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in key)
+
+
 def accepted_files(parse: ReportParse) -> DataFrame:
     """Admitted files that were not rejected."""
     return parse.manifest_ok.join(parse.rejected_files().select("file_id"), "file_id", "left_anti")
@@ -110,9 +142,10 @@ def touched_report_months(parse: ReportParse) -> DataFrame:
 def merge_report_months(spark: SparkSession, parse: ReportParse, path: str) -> None:
     """Replace each touched fund-month of a table partitioned by ``source`` and
     ``data_date`` with the rows of its winning file."""
-    winners = winning_files(parse)
+    ensure_checkpoint_dir(spark)
+    winners = winning_files(parse).checkpoint()
     rows = parse.positions_with_file().join(winners.select("file_id"), "file_id", "left_semi")
-    rows = rows.select(*POSITION_COLUMNS)
+    rows = rows.select(*POSITION_COLUMNS).checkpoint()
     store.replace_partitions(rows, path, partition_by=("source", "data_date"))
     loaded = rows.select("source", "data_date").distinct()
     empty = winners.join(loaded, ["source", "data_date"], "left_anti").collect()
