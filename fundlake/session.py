@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from fundlake import __version__
+
 # Settings the jobs are tuned for; adaptive execution re-plans joins and
 # coalesces or splits shuffle partitions from runtime sizes.
 RECOMMENDED_CONF = {
@@ -59,9 +61,11 @@ def work_dir(spark: SparkSession, job: str, *keys: str) -> str:
     rerun replaces (or resumes) its earlier output instead of piling up copies.
     """
     tag = hashlib.sha1("\x1f".join(keys).encode("utf-8")).hexdigest()[:12] if keys else "default"
-    return f"{shared_dir(spark)}/fundlake/{job}/{tag}"
+    # State written by another version of the library (other table layouts,
+    # other checkpoints) is never resumed from.
+    return f"{shared_dir(spark)}/fundlake/v{__version__}/{job}/{tag}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, never-used folder for one run of a job."""
-    return f"{shared_dir(spark)}/fundlake/{job}/run-{uuid.uuid4().hex[:16]}"
+    return f"{shared_dir(spark)}/fundlake/v{__version__}/{job}/run-{uuid.uuid4().hex[:16]}"
