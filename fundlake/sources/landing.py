@@ -15,7 +15,7 @@ number of files, not their content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.naming import date_from_name, fund_from_name, fund_text, is_csv_name
@@ -54,14 +54,17 @@ def file_manifest(report_files: DataFrame, landing_folder: str = LANDING_FOLDER)
         .when(F.col("source").isNull(), F.lit(STATUS_NO_FUND))
         .otherwise(F.lit(STATUS_OK))
     )
-    # File-level metadata: one small row per file, so a window is cheap here.
-    same_report = Window.partitionBy("status", "source", "data_date")
+    found = found.withColumn("status", status)
+    # Files per admitted fund-date, combined map-side; unadmitted files have a
+    # null key and never match, so they do not pile up in one group.
+    per_report = (
+        found.filter(F.col("status") == STATUS_OK)
+        .groupBy("source", "data_date")
+        .agg(F.count(F.lit(1)).alias("_files"))
+    )
     return (
-        found.withColumn("status", status)
-        .withColumn(
-            "repeated",
-            (F.col("status") == STATUS_OK) & (F.count(F.lit(1)).over(same_report) > 1),
-        )
+        found.join(per_report, ["source", "data_date"], "left")
+        .withColumn("repeated", (F.col("status") == STATUS_OK) & (F.coalesce("_files", F.lit(0)) > 1))
         .select("file_id", "file_name", "source", "data_date", "status", "repeated", "arrived_at")
     )
 
