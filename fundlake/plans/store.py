@@ -205,9 +205,24 @@ def best_fund_report_export(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_csv(spark, path, BEST_FUND_EXPORT_SCHEMA).orderBy("date_month")
 
 
+RETURN_BUCKETS = 16
+
+
+def _fund_bucket():
+    return F.pmod(F.xxhash64("source"), F.lit(RETURN_BUCKETS)).cast("int").alias("fund_bucket")
+
+
+RETURN_COLUMNS = ("source", "date_month", "total_pl", "fund_mv_end", "fund_mv_start", "rate_of_return", "n_unpriced")
+
+
 def incremental_fund_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the fund returns table current after a merge of landed reports,
-    recomputing only the fund-months the merge touched."""
+    recomputing only the fund-months the merge touched.
+
+    The returns table is partitioned by month and by a hash bucket of the
+    fund, so an update rewrites only the (month, bucket) partitions holding a
+    touched fund-month.
+    """
     base = work_dir(spark, "incremental_fund_returns", folder)
     positions_path = base + "/positions"
     returns_path = base + "/returns"
@@ -215,45 +230,50 @@ def incremental_fund_returns(spark: SparkSession, folder: str) -> DataFrame:
     month_open = month_open_prices(daily_prices(context.prices(spark, folder)))
     # Returns over the stored positions, before the merge.
     initial = rate_of_return(fund_month_totals(store.read_positions(spark, positions_path), month_open))
-    initial.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date_month").parquet(
-        returns_path
-    )
+    initial.select(*RETURN_COLUMNS, _fund_bucket()).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("date_month", "fund_bucket").parquet(returns_path)
     parse = context.reports(spark, folder)
     touched = touched_report_months(parse).select(
         "source", F.trunc("data_date", "month").alias("date_month")
     ).distinct()
     merge_report_months(spark, parse, positions_path)
     update_returns(spark, positions_path, returns_path, touched, month_open)
-    return spark.read.parquet(returns_path).select(
-        "source", "date_month", "total_pl", "fund_mv_end", "fund_mv_start", "rate_of_return", "n_unpriced"
-    )
+    return spark.read.parquet(returns_path).select(*RETURN_COLUMNS)
 
 
 def update_returns(
     spark: SparkSession, positions_path: str, returns_path: str, touched: DataFrame, month_open: DataFrame
 ) -> None:
     """Recompute the returns of the touched fund-months and rewrite only the
-    months that hold them."""
+    (month, fund bucket) partitions that hold them."""
+    ensure_checkpoint_dir(spark)
+    touched = touched.withColumn("fund_bucket", _fund_bucket()).checkpoint()
     positions = store.read_positions(spark, positions_path).withColumn(
         "date_month", F.trunc("data_date", "month")
     )
     fresh = rate_of_return(
         fund_month_totals(positions.join(touched, ["source", "date_month"], "left_semi").drop("date_month"), month_open)
-    )
-    months = touched.select("date_month").distinct()
+    ).select(*RETURN_COLUMNS, _fund_bucket())
+    parts = touched.select("date_month", "fund_bucket").distinct()
     kept = (
         spark.read.parquet(returns_path)
-        .join(months, "date_month", "left_semi")
-        .join(touched, ["source", "date_month"], "left_anti")
+        .join(parts, ["date_month", "fund_bucket"], "left_semi")
+        .join(touched.select("source", "date_month"), ["source", "date_month"], "left_anti")
+        .select(*RETURN_COLUMNS, "fund_bucket")
     )
-    cols = ["source", "total_pl", "fund_mv_end", "fund_mv_start", "rate_of_return", "n_unpriced", "date_month"]
-    # The new month contents are computed from the current table, so they are
-    # checkpointed before the months are replaced.
-    ensure_checkpoint_dir(spark)
-    staged = kept.select(*cols).unionByName(fresh.select(*cols)).checkpoint()
-    store.replace_partitions(staged, returns_path, partition_by=("date_month",))
-    # A touched month left with no fund at all is emptied explicitly.
-    emptied = months.join(staged.select("date_month").distinct(), "date_month", "left_anti").collect()
+    # The new partition contents are computed from the current table, so
+    # they are checkpointed before the partitions are replaced.
+    staged = kept.unionByName(fresh).checkpoint()
+    store.replace_partitions(staged, returns_path, partition_by=("date_month", "fund_bucket"))
+    # A touched partition left with no fund-month at all is emptied explicitly.
+    emptied = parts.join(staged.select("date_month", "fund_bucket").distinct(), ["date_month", "fund_bucket"], "left_anti")
+    emptied = emptied.collect()
     if emptied:
-        schema = spark.read.parquet(returns_path).select(*cols).schema
-        store.empty_partitions(spark, returns_path, [{"date_month": r["date_month"]} for r in emptied], schema)
+        schema = spark.read.parquet(returns_path).schema
+        store.empty_partitions(
+            spark,
+            returns_path,
+            [{"date_month": r["date_month"].isoformat(), "fund_bucket": r["fund_bucket"]} for r in emptied],
+            schema,
+        )

@@ -148,3 +148,16 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def consolidate(frames) -> DataFrame:
+    """Stack any number of position tables (for example one per fund) by
+    column name; a column missing from one input is null there, and every
+    duplicate row is kept."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("consolidate needs at least one DataFrame")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

@@ -117,3 +117,12 @@ def test_incremental_returns_equal_full_recompute(spark, folder):
         for c in ("total_pl", "fund_mv_end", "fund_mv_start", "rate_of_return", "n_unpriced"):
             x, y = a[k][c], b[k][c]
             assert (x is None and y is None) or x == pytest.approx(y, rel=1e-9), (k, c)
+
+
+def test_consolidate_stacks_by_name(spark):
+    from fundlake.sources.store import consolidate
+
+    a = spark.createDataFrame([("x", 1.0)], "symbol string, price double")
+    b = spark.createDataFrame([(2.0, "y", "z")], "price double, symbol string, inst_id string")
+    rows = sorted(tuple(r) for r in consolidate([a, b, a]).select("symbol", "price", "inst_id").collect())
+    assert rows == [("x", 1.0, None), ("x", 1.0, None), ("y", 2.0, "z")]
