@@ -78,3 +78,11 @@ def test_job_matches_sql(spark, name, folder_name):
     # Ordered reports are compared as multisets too: rows equal in the sort
     # keys may come in any order, and the order itself is checked separately.
     assert_same_rows(result, expected)
+
+
+def test_report_preview_is_the_head_of_the_ordered_report(spark):
+    folder = table_folder("odd")
+    preview = reconciliation.report_preview(spark, folder).collect()
+    head = duck(folder).execute(reconciliation.PRICE_RECONCILIATION_SQL + " LIMIT 5").fetchall()
+    # Rows equal in the four sort columns are interchangeable.
+    assert [tuple(r)[:4] for r in preview] == [r[:4] for r in head]

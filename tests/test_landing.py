@@ -103,3 +103,23 @@ def test_market_value_check(spark):
         if price is not None and qty is not None and mv is not None and abs(mv - price * qty) > 1e-9 * abs(price * qty):
             want += 1
     assert landing.market_value_check(spark, folder).count() == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_snake_case_headers_match_plain_rules(spark, folder_name):
+    import duckdb
+
+    folder = table_folder(folder_name)
+    admitted, _, _, _ = plain_parse.parse(folder)
+    ok = {a[0] for a in admitted}
+    con = duckdb.connect()
+    want = []
+    for fid, line in con.execute(f"SELECT file_id, line FROM '{folder}/report_lines.parquet' WHERE line_no = 1").fetchall():
+        if fid not in ok:
+            continue
+        text = line[:-1] if line.endswith("\r") else line
+        for pos, raw in enumerate(plain_parse.split(text), start=1):
+            name = plain_parse.unquote(raw, False)
+            want.append((fid, pos, name, plain_parse.snake(name)))
+    got = [tuple(r) for r in landing.snake_case_headers(spark, folder).collect()]
+    assert _sorted(got) == _sorted(want)
