@@ -48,7 +48,7 @@ def idempotent_refresh(spark: SparkSession, folder: str) -> DataFrame:
     the files is replaced, every other fund is left untouched."""
     path = work_dir(spark, "idempotent_refresh", folder) + "/positions"
     _seed(spark, folder, path)
-    parse = context.reports(spark, folder)
+    parse = context.reports(spark, folder).materialized()
     refresh_funds(spark, parse, path)
     return store.read_positions(spark, path)
 
@@ -105,7 +105,8 @@ def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "etl", folder)
     prices = context.prices(spark, folder)
     prices.write.mode("overwrite").partitionBy("financial_type").parquet(base + "/prices")
-    parse = context.reports(spark, folder)
+    # Parsed once; the rejects, the quarantine and the refresh read the result.
+    parse = context.reports(spark, folder).materialized()
     parse_manifest = context_manifest(spark, folder)
     parse_manifest.write.mode("overwrite").parquet(base + "/manifest")
     parse.rejected_files().write.mode("overwrite").parquet(base + "/rejected_files")

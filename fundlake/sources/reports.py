@@ -30,6 +30,7 @@ from fundlake.schema import (
     REQUIRED_REPORT_COLUMNS,
     STRING_REPORT_COLUMNS,
 )
+from fundlake.session import ensure_checkpoint_dir
 from fundlake.sources.landing import LANDING_FOLDER, admitted_files
 
 REASON_EMPTY = "empty"
@@ -54,7 +55,7 @@ class ReportParse:
     """
 
     manifest_ok: DataFrame
-    lines: DataFrame
+    line_counts: DataFrame
     headers: DataFrame
     data_lines: DataFrame
 
@@ -103,7 +104,20 @@ class ReportParse:
             "file_id", "line_no", "line", "source", "data_date", "has_required",
             reason.alias("reason"), *values,
         )
-        return cls(manifest_ok=ok, lines=lines, headers=headers, data_lines=data)
+        line_counts = lines.filter(F.col("text") != "").groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
+        return cls(manifest_ok=ok, line_counts=line_counts, headers=headers, data_lines=data)
+
+    def materialized(self) -> "ReportParse":
+        """The same parse with its parts written once to the shared checkpoint
+        folder, for jobs that read several outputs: the lines are split and
+        checked once, and later steps read the stored result."""
+        ensure_checkpoint_dir(self.data_lines.sparkSession)
+        return ReportParse(
+            manifest_ok=self.manifest_ok.checkpoint(),
+            line_counts=self.line_counts.checkpoint(),
+            headers=self.headers.checkpoint(),
+            data_lines=self.data_lines.checkpoint(),
+        )
 
     # -- outputs ---------------------------------------------------------
 
@@ -132,9 +146,7 @@ class ReportParse:
 
     def rejected_files(self) -> DataFrame:
         """Admitted files that load no rows, with the reason."""
-        non_empty = self.lines.filter(F.col("text") != "").groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("n_lines")
-        )
+        non_empty = self.line_counts
         bad = self.quarantined_lines().groupBy("file_id").agg(F.count(F.lit(1)).alias("n_bad"))
         files = (
             self.manifest_ok.join(non_empty, "file_id", "left")
