@@ -171,6 +171,32 @@ def fund_concentration(positions: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def fund_nav_history(positions: DataFrame) -> DataFrame:
+    """Each fund's net asset value (all market value, cash included) on each
+    report date, its cash share, and the change from the fund's previous report.
+
+    The per-report totals are aggregated first, so the window over a fund's
+    report dates holds one row per date.
+    """
+    cash = F.col("financial_type") == "CASH"
+    reports = positions.groupBy(*REPORT_KEYS).agg(
+        F.sum("market_value").alias("nav"),
+        F.sum(F.when(cash, F.col("market_value"))).alias("_cash"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+    by_fund = Window.partitionBy("source").orderBy("data_date")
+    prev = F.lag("nav").over(by_fund)
+    return reports.select(
+        *REPORT_KEYS,
+        "nav",
+        F.when(F.col("nav") != 0, F.coalesce(F.col("_cash"), F.lit(0.0)) / F.col("nav")).alias("cash_share"),
+        "n_rows",
+        F.lag("data_date").over(by_fund).alias("prev_date"),
+        (F.col("nav") - prev).alias("nav_change"),
+        F.when(prev != 0, (F.col("nav") - prev) / prev * 100).alias("nav_change_pct"),
+    )
+
+
 def cross_fund_price_dispersion(positions: DataFrame) -> DataFrame:
     """Instruments priced by two or more funds on the same date, with the spread."""
     rows = non_cash(positions).filter(F.col("price").isNotNull())

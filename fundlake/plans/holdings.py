@@ -95,6 +95,11 @@ def fund_concentration(spark: SparkSession, folder: str, top: int = 10) -> DataF
     return ops.fund_concentration(_h(spark, folder), top)
 
 
+def fund_nav_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fund's net asset value per report date, cash share and change since the previous report."""
+    return ops.fund_nav_history(_h(spark, folder))
+
+
 def instrument_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Identifiers grouped into instrument identities by the links positions make."""
     cols = ["financial_type", "symbol", "inst_id"]
@@ -204,3 +209,13 @@ FUND_CONCENTRATION_SQL = f"""WITH rows AS (
 SELECT source, data_date, count(*) AS n_positions, sum(w * w) AS hhi,
        sum(CASE WHEN rn <= 10 THEN w END) AS top_share
 FROM rows GROUP BY source, data_date"""
+
+FUND_NAV_HISTORY_SQL = """WITH r AS (
+  SELECT source, data_date, sum(market_value) AS nav,
+         sum(market_value) FILTER (WHERE financial_type = 'CASH') AS cash, count(*) AS n_rows
+  FROM holdings GROUP BY source, data_date
+)
+SELECT source, data_date, nav, coalesce(cash, 0) / nullif(nav, 0) AS cash_share, n_rows,
+       lag(data_date) OVER w AS prev_date, nav - lag(nav) OVER w AS nav_change,
+       (nav - lag(nav) OVER w) / nullif(lag(nav) OVER w, 0) * 100 AS nav_change_pct
+FROM r WINDOW w AS (PARTITION BY source ORDER BY data_date)"""

@@ -63,6 +63,7 @@ CASES = {
     "unknown_asset_classes": (holdings.unknown_asset_classes, holdings.UNKNOWN_ASSET_CLASSES_SQL),
     "cross_fund_price_dispersion": (holdings.cross_fund_price_dispersion, holdings.CROSS_FUND_PRICE_DISPERSION_SQL),
     "fund_concentration": (holdings.fund_concentration, holdings.FUND_CONCENTRATION_SQL),
+    "fund_nav_history": (holdings.fund_nav_history, holdings.FUND_NAV_HISTORY_SQL),
 }
 
 ORDERED = {"price_reconciliation", "price_reconciliation_one_fund", "best_fund", "best_fund_all_months"}
