@@ -35,6 +35,10 @@ def asof_lookup(
     """
     by = list(by)
     left_keys = keys.select(*by, on).distinct()
+    # Only groups the left side asks for enter the sort: prices of
+    # instruments nobody holds are dropped by a semi-join on the (small)
+    # set of requested groups.
+    right = right.join(left_keys.select(*by).distinct(), by, "left_semi")
     tagged_left = left_keys.select(
         *by,
         F.col(on).alias("_at"),
