@@ -15,7 +15,8 @@ from fundlake.operators.performance import best_funds, fund_month_totals, rate_o
 from fundlake.operators.prices import daily_prices, month_open_prices
 from fundlake.operators.reconcile import reconcile_prices
 from fundlake.plans import context
-from fundlake.schema import POSITION_COLUMNS
+from fundlake.plans.landing import file_manifest
+from fundlake.schema import POSITION_COLUMNS, POSITIONS_SCHEMA
 from fundlake.session import work_dir
 from fundlake.sources import store
 from fundlake.session import ensure_checkpoint_dir
@@ -118,19 +119,16 @@ def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def context_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    from fundlake.plans.landing import file_manifest
-
     return file_manifest(spark, folder)
 
 
 def _ensure_seeded(spark: SparkSession, folder: str, path: str) -> None:
-    """Seed the positions table from the stored positions on the first run only."""
+    """Seed the positions table from the stored positions on the first run
+    only; the marker is written after the seed completes, so a run stopped
+    while seeding seeds again."""
     marker = path + "_seeded"
-    try:
-        spark.read.parquet(marker).count()
+    if store.table_exists(spark, marker):
         return
-    except Exception:
-        pass
     _seed(spark, folder, path)
     spark.createDataFrame([(1,)], "seeded INT").write.mode("overwrite").parquet(marker)
 
@@ -157,8 +155,6 @@ def positions_csv_export(spark: SparkSession, folder: str, date_format: str = "y
 
 
 def _csv_positions_schema() -> T.StructType:
-    from fundlake.schema import POSITIONS_SCHEMA
-
     return T.StructType(
         list(POSITIONS_SCHEMA.fields)
         + [T.StructField("fund", T.StringType()), T.StructField("report_date", T.StringType())]
