@@ -17,9 +17,8 @@ from fundlake.operators.reconcile import reconcile_prices
 from fundlake.plans import context
 from fundlake.plans.landing import file_manifest
 from fundlake.schema import POSITION_COLUMNS, POSITIONS_SCHEMA
-from fundlake.session import work_dir
+from fundlake.session import ensure_checkpoint_dir, work_dir
 from fundlake.sources import store
-from fundlake.session import ensure_checkpoint_dir
 from fundlake.sources.refresh import (
     PROGRESS_SCHEMA,
     merge_report_months,
@@ -64,13 +63,13 @@ def resume_interrupted_load(spark: SparkSession, folder: str, pieces: int = 8) -
     parse = context.reports(spark, folder)
     # A new log per seeding: this run starts from the stored table again.
     log = base + "/progress"
-    store_log_reset(spark, log)
+    _reset_progress_log(spark, log)
     resumable_refresh(spark, parse, path, log, pieces=pieces, max_pieces=1)
     resumable_refresh(spark, parse, path, log, pieces=pieces)
     return store.read_positions(spark, path)
 
 
-def store_log_reset(spark: SparkSession, log: str) -> None:
+def _reset_progress_log(spark: SparkSession, log: str) -> None:
     """Start an empty progress log (replacing an earlier one)."""
     spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("overwrite").parquet(log)
 
@@ -108,8 +107,7 @@ def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     prices.write.mode("overwrite").partitionBy("financial_type").parquet(base + "/prices")
     # Parsed once; the rejects, the quarantine and the refresh read the result.
     parse = context.reports(spark, folder).materialized()
-    parse_manifest = context_manifest(spark, folder)
-    parse_manifest.write.mode("overwrite").parquet(base + "/manifest")
+    file_manifest(spark, folder).write.mode("overwrite").parquet(base + "/manifest")
     parse.rejected_files().write.mode("overwrite").parquet(base + "/rejected_files")
     parse.quarantined_lines().write.mode("overwrite").parquet(base + "/quarantined_lines")
     path = base + "/positions"
@@ -118,10 +116,6 @@ def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_positions(spark, path)
 
 
-def context_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return file_manifest(spark, folder)
-
-
 def _ensure_seeded(spark: SparkSession, folder: str, path: str) -> None:
     """Seed the positions table from the stored positions on the first run
     only; the marker is written after the seed completes, so a run stopped
@@ -135,7 +129,7 @@ def _ensure_seeded(spark: SparkSession, folder: str, path: str) -> None:
 
 def _input_key(spark: SparkSession, folder: str) -> str:
     """A fingerprint of the landing area, so a progress log belongs to one set of inputs."""
-    files = context_manifest(spark, folder)
+    files = file_manifest(spark, folder)
     row = files.agg(
         F.sum(F.xxhash64("file_id", "file_name", "arrived_at").cast("decimal(38,0)")).alias("h"),
         F.count(F.lit(1)).alias("n"),
