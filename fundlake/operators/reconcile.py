@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.operators.asof import asof_join, asof_lookup
@@ -144,6 +144,32 @@ def large_price_breaks(recon: DataFrame, threshold_pct: float = 1.0) -> DataFram
     )
 
 
+def break_history(recon: DataFrame) -> DataFrame:
+    """Each reconciled row with the same fund's break on the same instrument
+    at the previous report date where it held it, and the change.
+
+    Exact duplicate rows are reduced first, so the window over a fund's
+    instrument holds one row per report date.
+    """
+    keys = ["source", "fin_type", "symbol"]
+    per_date = recon.groupBy(*keys, "data_date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("diff").alias("diff"),
+        F.max("diff").alias("_max_diff"),
+    )
+    w = Window.partitionBy(*keys).orderBy("data_date")
+    return per_date.select(
+        *keys,
+        "data_date",
+        "n_rows",
+        "diff",
+        F.lag("data_date").over(w).alias("prev_date"),
+        F.lag("diff").over(w).alias("prev_diff"),
+        (F.col("diff") - F.lag("diff").over(w)).alias("diff_change"),
+        (F.col("diff") != F.col("_max_diff")).alias("diff_varies"),
+    )
+
+
 def break_quantiles(recon: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per fund: approximate median, 90th and 99th percentile of absolute breaks.
 

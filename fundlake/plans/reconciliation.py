@@ -75,6 +75,11 @@ def large_price_breaks(spark: SparkSession, folder: str, threshold_pct: float =
     return ops.large_price_breaks(_recon(spark, folder), threshold_pct)
 
 
+def reconciliation_break_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fund's price break per instrument and report date, beside the previous one."""
+    return ops.break_history(_recon(spark, folder))
+
+
 def report_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first rows of the ordered reconciliation report."""
     return price_reconciliation(spark, folder).limit(n)
@@ -144,6 +149,16 @@ SELECT source, data_date, count(*) AS n_positions,
        sum(abs(diff)) AS sum_abs_diff, max(abs(diff)) AS max_abs_diff
 FROM recon GROUP BY source, data_date"""
 
+RECONCILIATION_BREAK_HISTORY_SQL = f"""WITH {_RECON_CTE},
+per_date AS (
+  SELECT source, fin_type, symbol, data_date, count(*) AS n_rows, min(diff) AS diff, max(diff) AS max_diff
+  FROM recon GROUP BY ALL
+)
+SELECT source, fin_type, symbol, data_date, n_rows, diff,
+       lag(data_date) OVER w AS prev_date, lag(diff) OVER w AS prev_diff, diff - lag(diff) OVER w AS diff_change,
+       diff <> max_diff AS diff_varies
+FROM per_date WINDOW w AS (PARTITION BY source, fin_type, symbol ORDER BY data_date)"""
+
 LARGE_PRICE_BREAKS_SQL = f"""WITH {_RECON_CTE}
 SELECT *, diff / ref_price * 100 AS break_pct FROM recon
 WHERE diff IS NOT NULL AND ref_price <> 0 AND abs(diff) / abs(ref_price) * 100 > 1.0"""

@@ -41,6 +41,10 @@ CASES = {
     "unpriced_positions": (reconciliation.unpriced_positions, reconciliation.UNPRICED_POSITIONS_SQL),
     "reconciliation_summary": (reconciliation.reconciliation_summary, reconciliation.RECONCILIATION_SUMMARY_SQL),
     "large_price_breaks": (reconciliation.large_price_breaks, reconciliation.LARGE_PRICE_BREAKS_SQL),
+    "reconciliation_break_history": (
+        reconciliation.reconciliation_break_history,
+        reconciliation.RECONCILIATION_BREAK_HISTORY_SQL,
+    ),
     "fund_month_totals": (performance.fund_month_totals, performance.FUND_MONTH_TOTALS_SQL),
     "fund_returns": (performance.fund_returns, performance.FUND_RETURNS_SQL),
     "fund_returns_all_months": (performance.fund_returns_all_months, performance.FUND_RETURNS_ALL_MONTHS_SQL),
