@@ -175,10 +175,15 @@ class ReportParse:
         )
 
     def positions_with_file(self) -> DataFrame:
-        """Normalised positions of accepted files, with the ``file_id`` they came from."""
-        rejected = self.rejected_files().select("file_id")
-        rows = self.data_lines.join(rejected, "file_id", "left_anti")
-        return rows.select("file_id", *POSITION_COLUMNS)
+        """Normalised positions of accepted files, with the ``file_id`` they came from.
+
+        Only two kinds of rejected file have data lines: those whose header
+        lacks a required column, and those with a quarantined line.  Both are
+        found from the parsed lines themselves, so this needs no line counts.
+        """
+        rows = self.data_lines.filter(F.col("has_required"))
+        bad_files = rows.filter(F.col("reason").isNotNull()).select("file_id").distinct()
+        return rows.join(bad_files, "file_id", "left_anti").select("file_id", *POSITION_COLUMNS)
 
     def positions(self) -> DataFrame:
         """Normalised positions: the ten columns of the positions table."""
