@@ -63,7 +63,14 @@ def _positions_schema() -> T.StructType:
     )
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, report_lines: DataFrame, base: str) -> None:
+def process_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    report_lines: DataFrame,
+    base: str,
+    buckets: int = BUCKETS,
+) -> None:
     tag = F.lit(batch_id).cast("long").alias("batch_id")
     files = batch.filter(F.col("kind") == "file").select(*FILE_COLUMNS)
     quotes = batch.filter(F.col("kind") == "quote").select(*PRICE_COLUMNS)
@@ -85,14 +92,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, report_l
         merge_daily(spark, daily_prices(days), base + "/daily")
 
     touched = (
-        new_positions.select(_bucket().alias("bucket"))
-        .unionByName(quotes.select(_bucket().alias("bucket")))
+        new_positions.select(_bucket(buckets).alias("bucket"))
+        .unionByName(quotes.select(_bucket(buckets).alias("bucket")))
         .distinct()
     )
     if touched.isEmpty() or not store.table_exists(spark, base + "/positions"):
         return
     positions = store.read_or_empty(spark, base + "/positions", _positions_schema())
-    positions = positions.withColumn("bucket", _bucket()).join(touched, "bucket", "left_semi")
+    positions = positions.withColumn("bucket", _bucket(buckets)).join(touched, "bucket", "left_semi")
     daily = store.read_or_empty(
         spark,
         base + "/daily",
@@ -100,11 +107,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, report_l
         "n_quotes bigint, price_month date",
     )
     recon = reconcile_prices(positions, daily, keep=["file_id"], ordered=False)
-    store.replace_partitions(recon.withColumn("bucket", _bucket_of_report()), base + "/reconciliation", ("bucket",))
-
-
-def _bucket_of_report():
-    return F.pmod(F.xxhash64(F.col("fin_type"), F.col("symbol")), F.lit(BUCKETS)).cast("int")
+    report_bucket = F.pmod(F.xxhash64(F.col("fin_type"), F.col("symbol")), F.lit(buckets)).cast("int")
+    store.replace_partitions(recon.withColumn("bucket", report_bucket), base + "/reconciliation", ("bucket",))
 
 
 def start_reconciliation(
@@ -115,12 +119,18 @@ def start_reconciliation(
     base: str,
     checkpoint: str,
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Start keeping ``base/reconciliation`` current from the three streams."""
+    """Start keeping ``base/reconciliation`` current from the three streams.
+
+    ``buckets`` sets how finely instruments are grouped: a batch re-reconciles
+    every position in the buckets it touches, and the result table has one
+    partition per bucket.  The value must stay the same across restarts.
+    """
     spark = files.sparkSession
     stream = events(files, equity_stream, bond_stream)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(spark, batch, batch_id, report_lines, base)
+        lambda batch, batch_id: process_batch(spark, batch, batch_id, report_lines, base, buckets)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
