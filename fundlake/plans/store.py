@@ -143,12 +143,12 @@ def positions_csv_export(spark: SparkSession, folder: str, date_format: str = "y
     path = work_dir(spark, "positions_csv_export", folder) + "/positions_csv"
     store.export_positions_csv(context.reports(spark, folder).positions(), path, date_format)
     back = spark.read.options(**store.CSV_OPTIONS).option("dateFormat", date_format).schema(
-        _csv_positions_schema()
+        positions_csv_schema()
     ).csv(path)
     return back.groupBy("source", "data_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def _csv_positions_schema() -> T.StructType:
+def positions_csv_schema() -> T.StructType:
     return T.StructType(
         list(POSITIONS_SCHEMA.fields)
         + [T.StructField("fund", T.StringType()), T.StructField("report_date", T.StringType())]

@@ -126,3 +126,13 @@ def test_consolidate_stacks_by_name(spark):
     b = spark.createDataFrame([(2.0, "y", "z")], "price double, symbol string, inst_id string")
     rows = sorted(tuple(r) for r in consolidate([a, b, a]).select("symbol", "price", "inst_id").collect())
     assert rows == [("x", 1.0, None), ("x", 1.0, None), ("y", 2.0, "z")]
+
+
+def test_positions_csv_reads_back_as_the_ingested_rows(spark, folder):
+    from fundlake.schema import POSITION_COLUMNS
+    from fundlake.session import work_dir
+
+    store.positions_csv_export(spark, folder)
+    path = work_dir(spark, "positions_csv_export", folder) + "/positions_csv"
+    back = spark.read.options(**table_store.CSV_OPTIONS).schema(store.positions_csv_schema()).csv(path)
+    assert bag(back.select(*POSITION_COLUMNS)) == bag(landing.ingest_reports(spark, folder))
