@@ -149,6 +149,8 @@ def positions_csv_export(spark: SparkSession, folder: str, date_format: str = "y
 
 
 def positions_csv_schema() -> T.StructType:
+    """Schema of the positions CSV export read back: the ten columns, then the
+    output folder names."""
     return T.StructType(
         list(POSITIONS_SCHEMA.fields)
         + [T.StructField("fund", T.StringType()), T.StructField("report_date", T.StringType())]
