@@ -75,6 +75,9 @@ def test_streaming_ingest_and_reconciliation_with_restarts(spark, tmp_path):
         ).awaitTermination()
     parse = context.reports(spark, folder)
     assert bag(ingest.ingested_positions(spark, out_ingest)) == bag(parse.positions())
+    # Rejects were written per batch as files arrived.
+    rejected = spark.read.parquet(out_ingest + "/rejected").drop("batch_id")
+    assert bag(rejected.select(*parse.rejected_files().columns)) == bag(parse.rejected_files())
     want = reconcile_prices(
         parse.positions_with_file(), context.daily(spark, folder), keep=["file_id"], ordered=False
     ).select("file_id", "source", "data_date", "symbol", "fin_type", "ref_price_date", "ref_price", "fund_price", "diff")
