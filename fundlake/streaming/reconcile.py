@@ -8,8 +8,9 @@ Report files and feed rows arrive on streams.  Each micro-batch:
 3. recomputes the daily prices of the instrument-days it touched from the
    quote log (partition pruning reads only the touched months) and merges
    them into the daily table, so a late quote revises its day;
-4. re-reconciles every position of the instrument buckets it touched
-   against the daily table and replaces those buckets of the result.
+4. re-reconciles the positions of the instruments it touched against the
+   daily table and rewrites the result buckets holding them, keeping the
+   other instruments' stored rows.
 
 Every write replaces partitions derived from the batch or recomputed from the
 logs, so replaying a batch after a failure gives the same tables, and the
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundlake.operators.prices import DAY_KEYS, INSTRUMENT_KEYS, daily_prices
 from fundlake.operators.reconcile import reconcile_prices
 from fundlake.schema import POSITION_COLUMNS, PRICE_COLUMNS, POSITIONS_SCHEMA, RECONCILIATION_COLUMNS
+from fundlake.session import ensure_checkpoint_dir
 from fundlake.sources import store
 from fundlake.sources.prices import conform_prices
 from fundlake.sources.reports import parse_reports
@@ -91,24 +93,54 @@ def process_batch(
         days = log.join(touched_days, [*DAY_KEYS, "price_month"], "left_semi").select(*PRICE_COLUMNS)
         merge_daily(spark, daily_prices(days), base + "/daily")
 
+    # Instruments this batch touched: new positions or new quotes.
     touched = (
-        new_positions.select(_bucket(buckets).alias("bucket"))
-        .unionByName(quotes.select(_bucket(buckets).alias("bucket")))
+        new_positions.select(*INSTRUMENT_KEYS)
+        .unionByName(quotes.select(*INSTRUMENT_KEYS))
         .distinct()
+        .withColumn("bucket", _bucket(buckets))
     )
     if touched.isEmpty() or not store.table_exists(spark, base + "/positions"):
         return
+    ensure_checkpoint_dir(spark)
+    touched = touched.checkpoint()
     positions = store.read_or_empty(spark, base + "/positions", _positions_schema())
-    positions = positions.withColumn("bucket", _bucket(buckets)).join(touched, "bucket", "left_semi")
-    daily = store.read_or_empty(
-        spark,
-        base + "/daily",
-        "financial_type string, symbol string, price_date date, price double, last_time timestamp_ntz, "
-        "n_quotes bigint, price_month date",
+    positions = positions.join(touched.select(*INSTRUMENT_KEYS), list(INSTRUMENT_KEYS), "left_semi")
+    daily = store.read_or_empty(spark, base + "/daily", DAILY_SCHEMA)
+    daily = daily.join(touched.select(*INSTRUMENT_KEYS), list(INSTRUMENT_KEYS), "left_semi")
+    fresh = reconcile_prices(positions, daily, keep=["file_id"], ordered=False).withColumn(
+        "bucket", _report_bucket(buckets)
     )
-    recon = reconcile_prices(positions, daily, keep=["file_id"], ordered=False)
-    report_bucket = F.pmod(F.xxhash64(F.col("fin_type"), F.col("symbol")), F.lit(buckets)).cast("int")
-    store.replace_partitions(recon.withColumn("bucket", report_bucket), base + "/reconciliation", ("bucket",))
+    result_path = base + "/reconciliation"
+    if store.table_exists(spark, result_path):
+        # The touched buckets keep their other instruments' rows as stored.
+        touched_report = touched.select(
+            F.col("financial_type").alias("fin_type"), "symbol", "bucket"
+        )
+        kept = (
+            spark.read.schema(RESULT_SCHEMA)
+            .parquet(result_path)
+            .join(touched_report.select("bucket").distinct(), "bucket", "left_semi")
+            .join(touched_report.select("fin_type", "symbol"), ["fin_type", "symbol"], "left_anti")
+        )
+        staged = kept.select(*fresh.columns).unionByName(fresh).checkpoint()
+    else:
+        staged = fresh
+    store.replace_partitions(staged, result_path, ("bucket",))
+
+
+DAILY_SCHEMA = (
+    "financial_type string, symbol string, price_date date, price double, last_time timestamp_ntz, "
+    "n_quotes bigint, price_month date"
+)
+RESULT_SCHEMA = (
+    "file_id bigint, source string, data_date date, symbol string, fin_type string, ref_price_date date, "
+    "ref_price double, fund_price double, diff double, bucket int"
+)
+
+
+def _report_bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("fin_type"), F.col("symbol")), F.lit(buckets)).cast("int")
 
 
 def start_reconciliation(
@@ -123,9 +155,9 @@ def start_reconciliation(
 ) -> StreamingQuery:
     """Start keeping ``base/reconciliation`` current from the three streams.
 
-    ``buckets`` sets how finely instruments are grouped: a batch re-reconciles
-    every position in the buckets it touches, and the result table has one
-    partition per bucket.  The value must stay the same across restarts.
+    ``buckets`` sets how finely the result is partitioned: a batch rewrites
+    the buckets holding the instruments it touched.  The value must stay the
+    same across restarts.
     """
     spark = files.sparkSession
     stream = events(files, equity_stream, bond_stream)
@@ -137,8 +169,6 @@ def start_reconciliation(
 
 
 def read_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    schema = (
-        "file_id bigint, source string, data_date date, symbol string, fin_type string, ref_price_date date, "
-        "ref_price double, fund_price double, diff double, bucket int"
+    return store.read_or_empty(spark, base + "/reconciliation", RESULT_SCHEMA).select(
+        "file_id", *RECONCILIATION_COLUMNS
     )
-    return store.read_or_empty(spark, base + "/reconciliation", schema).select("file_id", *RECONCILIATION_COLUMNS)
