@@ -79,7 +79,7 @@ def upsert_report_months(spark: SparkSession, folder: str) -> DataFrame:
     latest-arrived accepted file replaces that month's stored rows."""
     path = work_dir(spark, "upsert_report_months", folder) + "/positions"
     _seed_months(spark, folder, path)
-    merge_report_months(spark, context.reports(spark, folder), path)
+    merge_report_months(spark, context.reports(spark, folder).materialized(), path)
     return store.read_positions(spark, path)
 
 
@@ -220,13 +220,15 @@ def incremental_fund_returns(spark: SparkSession, folder: str) -> DataFrame:
     positions_path = base + "/positions"
     returns_path = base + "/returns"
     _seed_months(spark, folder, positions_path)
-    month_open = month_open_prices(daily_prices(context.prices(spark, folder)))
+    ensure_checkpoint_dir(spark)
+    # Opening prices feed both the initial and the updated returns: computed once.
+    month_open = month_open_prices(daily_prices(context.prices(spark, folder))).checkpoint()
     # Returns over the stored positions, before the merge.
     initial = rate_of_return(fund_month_totals(store.read_positions(spark, positions_path), month_open))
     initial.select(*RETURN_COLUMNS, _fund_bucket()).write.mode("overwrite").option(
         "partitionOverwriteMode", "static"
     ).partitionBy("date_month", "fund_bucket").parquet(returns_path)
-    parse = context.reports(spark, folder)
+    parse = context.reports(spark, folder).materialized()
     touched = touched_report_months(parse).select(
         "source", F.trunc("data_date", "month").alias("date_month")
     ).distinct()
