@@ -218,13 +218,14 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common
     return named.join(lowest, "label").select("doc_id", "n_shingles", "component_id")
 
 
-def one_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stand for their component: one for each.
+def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without all but one of each component of similar texts.
 
-    ``classes`` is the result of ``similar_documents`` over ``docs``.  Rows
-    without a ``doc_id`` stay, as nothing names their component.
+    All columns stay.  Which row stays for a component is not defined.  Null and
+    wordless texts are similar to nothing and stay.
     """
-    stands = classes.filter("doc_id = component_id").select(F.col("doc_id").alias("_stands")).distinct()
-    columns = [F.col(c) for c in docs.columns]
-    named = docs.join(stands, F.col("doc_id") == F.col("_stands"), "left_semi").select(columns)
-    return named.unionByName(docs.filter("doc_id is null"))
+    # Rows are told apart by a number of their own, as doc_id may be null or repeat.
+    rows = Scratch(docs.sparkSession, "one-of-each").keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+    classes = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    first = classes.filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import jaccard, language, multiset, packing, passages, pii, scoring, toxicity, vectors
+from fundlake.llm import jaccard, language, multiset, packing, passages, pii, scoring, subwords, toxicity, vectors
 from fundlake.sources.tables import read_table
 
 
@@ -70,3 +70,9 @@ def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids and the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return subwords.decode(subwords.encode(read_table(spark, folder, "documents"), model), model)

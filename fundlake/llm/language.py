@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -208,6 +209,26 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0
     return docs.select("doc_id", "text").mapInArrow(label, RESULT)
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language of the model, with all columns.
+
+    Null texts, texts without a letter, and all texts if no language was
+    learned, go.
+    """
+    if not model.languages:
+        return docs.limit(0)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index("text")
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                predicted = _label(batch.column(place), shared.value, switch_penalty)[0]
+                yield batch.filter(pc.not_equal(predicted, UNKNOWN))
+
+    return docs.mapInArrow(known, docs.schema)
+
+
 def held_out(id_column: str, folds: int, fold: int):
     """Whether a row belongs to the fold that is kept from training."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % folds == fold, F.lit(False))

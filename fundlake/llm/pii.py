@@ -169,6 +169,31 @@ def _accepted(counts: pd.DataFrame, least: float) -> list[int]:
     return (counts["votes"] * 1000 + counts["shape"])[chosen].tolist()
 
 
+SPAN_TYPE = pa.list_(pa.struct([
+    ("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
+    ("strict", pa.bool_()), ("votes", pa.int32()), ("shape", pa.int32()),
+]))
+
+
+def _proposed(docs: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The named columns and all candidate spans of each row, with their votes."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [_candidates(text.as_py() or "") for text in batch.column(len(columns))]
+            yield pa.record_batch([*batch.columns[:-1], pa.array(spans, SPAN_TYPE)], names=[*columns, "spans"])
+
+    kinds = dict(docs.dtypes)
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in columns), f"spans {SPANS}"])
+    return docs.select(*columns, "text").mapInArrow(find, schema)
+
+
+def _learned(proposed: DataFrame, least: float) -> list[int]:
+    # At most 3^5 vote patterns times the number of shapes, whatever the number of spans.
+    counts = proposed.select(F.explode("spans").alias("s")).filter("not s.strict").groupBy("s.votes", "s.shape").count()
+    return _accepted(counts.toPandas(), least)
+
+
 def find_personal_data(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",), least: float = 0.9) -> DataFrame:
     """The personal data of every row: the named ``columns`` and ``spans``.
 
@@ -178,23 +203,8 @@ def find_personal_data(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",),
     belief that any other span needs.  Null and empty texts have no spans;
     equal texts have equal spans.
     """
-    scratch = Scratch(docs.sparkSession, "personal-data")
-    kind = pa.list_(pa.struct([
-        ("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-        ("strict", pa.bool_()), ("votes", pa.int32()), ("shape", pa.int32()),
-    ]))
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = [_candidates(text) if text else [] for text in batch.column(batch.num_columns - 1).to_pylist()]
-            yield pa.record_batch([*batch.columns[:-1], pa.array(spans, kind)], names=[*columns, "spans"])
-
-    rows = docs.select(*columns, F.col("text").alias("_text"))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]] + [f"spans {SPANS}"])
-    found = scratch.keep(rows.mapInArrow(find, schema))
-    # At most 3^5 vote patterns times the number of shapes, whatever the number of spans.
-    counts = found.select(F.explode("spans").alias("s")).filter("not s.strict").groupBy("s.votes", "s.shape").count()
-    accepted = F.array(*map(F.lit, _accepted(counts.toPandas(), least))).cast("array<int>")
+    found = Scratch(docs.sparkSession, "personal-data").keep(_proposed(docs, columns))
+    accepted = F.array(*map(F.lit, _learned(found, least))).cast("array<int>")
     return found.withColumn("spans", F.transform(
         F.filter("spans", lambda s: s["strict"] | F.array_contains(accepted, s["votes"] * 1000 + s["shape"])),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["strict"].alias("strict")),
@@ -219,28 +229,28 @@ def span_report(found: DataFrame) -> DataFrame:
     )
 
 
-def mask(docs: DataFrame, found: DataFrame, key: str) -> DataFrame:
-    """``docs`` with every span replaced by its kind in capitals, such as ``<EMAIL>``.
+def _masked(text: str, accepted: frozenset[int]) -> str:
+    parts, at = [], 0
+    for s in _candidates(text):
+        if s["end"] > at and (s["strict"] or s["votes"] * 1000 + s["shape"] in accepted):
+            if s["start"] >= at:
+                parts += [text[at : s["start"]], f"<{s['kind'].upper()}>"]
+            at = s["end"]
+    return "".join([*parts, text[at:]])
+
 
-    ``found`` holds the spans by ``key``, a column of ``docs`` without repeats.
-    Columns and rows of ``docs`` stay as they are.
+def mask(docs: DataFrame, least: float = 0.9) -> DataFrame:
+    """``docs`` with all personal data in ``text`` replaced by its kind, such as ``<EMAIL>``.
+
+    Overlapping spans get one mark.  All rows and other columns stay as they are,
+    and so do null texts and texts without personal data.
     """
+    accepted = frozenset(_learned(_proposed(docs, ()), least))
+    place = docs.columns.index("text")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                parts, at = [], 0
-                for s in spans:
-                    if s["end"] > at:
-                        if s["start"] >= at:
-                            parts += [text[at : s["start"]], f"<{s['kind'].upper()}>"]
-                        at = s["end"]
-                texts.append("".join([*parts, text[at:]]))
-            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], names=["_key", "_masked"])
-
-    touched = found.filter(F.size("spans") > 0).select(F.col(key).alias("_key"), "spans")
-    masked = docs.select(F.col(key).alias("_key"), "text").join(touched, "_key").select("_key", "text", "spans")
-    masked = masked.mapInArrow(replace, "_key bigint, _masked string")
-    columns = [F.coalesce("_masked", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return docs.join(masked, F.col(key) == F.col("_key"), "left").select(columns)
+            texts = [_masked(text, accepted) if text else text for text in batch.column(place).to_pylist()]
+            yield batch.set_column(place, "text", pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(replace, docs.schema)

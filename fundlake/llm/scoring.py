@@ -101,7 +101,7 @@ def build_automaton(keys: np.ndarray, counts: np.ndarray, order: int) -> Automat
     single = np.ones(256)  # every byte is possible
     single[(keys[length == 1] & np.uint64(255)).astype(int)] += counts[length == 1]
     lower_keys = np.arange(256, dtype=np.uint64)
-    lower = single / single.sum()
+    lower, lower_seen = single / single.sum(), single - 1
     all_keys, all_arcs = [lower_keys | np.uint64(1 << 56)], [np.log10(lower)]
     states, failures = [np.zeros(1, np.uint64)], [np.zeros(1)]
     for n in range(2, order + 1):
@@ -112,17 +112,20 @@ def build_automaton(keys: np.ndarray, counts: np.ndarray, order: int) -> Automat
         sort = np.argsort(key)
         key, seen = key[sort], seen[sort]
         context, at = np.unique(key >> np.uint64(8), return_inverse=True)
-        whole = np.bincount(at, seen)
+        # What follows a state rarely is not among the kept runs but belongs to its total.
+        # States made of padding alone are not counted as runs.
+        place = np.minimum(np.searchsorted(lower_keys, context), len(lower_keys) - 1)
+        whole = np.maximum(np.bincount(at, seen), np.where(lower_keys[place] == context, lower_seen[place], 0))
         direct = (seen - DISCOUNT) / whole[at]
         shorter = lower[np.searchsorted(lower_keys, key & np.uint64((1 << 8 * (n - 1)) - 1))]
-        spare = np.bincount(at, minlength=len(context)) * DISCOUNT / whole
-        # Interpolated: an arc also has its share of what the discount freed, so weights sum to one.
+        spare = 1 - np.bincount(at, seen - DISCOUNT) / whole
+        # An arc also has its share of what is spare, so the weights of a state sum to one.
         chance = direct + spare[at] * shorter
         all_keys.append(key | np.uint64(n << 56))
         all_arcs.append(np.log10(chance))
         states.append(context | np.uint64((n - 1) << 56))
         failures.append(np.log10(spare))
-        lower_keys, lower = key, chance
+        lower_keys, lower, lower_seen = key, chance, seen
     return Automaton(order, np.concatenate(all_keys), np.concatenate(all_arcs), np.concatenate(states), np.concatenate(failures))
 
 
@@ -164,7 +167,10 @@ def count_corpus(docs: DataFrame, scratch: Scratch, order: int) -> DataFrame:
     return scratch.keep(counted.groupBy("kind", "key").agg(F.sum("seen").alias("seen")))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, order: int = 5, least_share: float = 1e-6) -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: DataFrame, order: int = 6, least_share: float = 1e-6,
+    least_run_share: float = 5e-8,
+) -> DataFrame:
     """The log10 probability of every text of ``docs`` under models of ``training``.
 
     Both need ``text``, ``docs`` also ``doc_id``; other columns are ignored.
@@ -172,9 +178,9 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = 5, least_shar
     occur in training), ``train_tokens``, ``base_score`` (words alone, add-one
     smoothing) and ``score`` (the automaton, over bytes up to the end).
 
-    All of ``training`` is counted.  Byte runs and directly known words need
-    ``least_share`` of all occurrences, so there are at most 1 / ``least_share``
-    of them for each length.  Null and empty texts consist of their end.  Without
+    All of ``training`` is counted.  Words looked up directly need ``least_share``
+    of all tokens and byte runs ``least_run_share`` of all places, so there are at
+    most 1 / ``least_share`` such words and 1 / ``least_run_share`` runs of a length.  Null and empty texts consist of their end.  Without
     any training text the words' score is 0 for want of tokens, and all bytes are
     equally likely.
     """
@@ -189,7 +195,7 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = 5, least_shar
         F.col("key").bitwiseAND((1 << 8 * n) - 1).bitwiseOR(n << 56) for n in range(1, order + 1)
     ))).alias("run")).groupBy("run").agg(F.sum("seen").alias("seen"))
     places = longest.agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
-    kept = runs.filter(F.col("seen") >= places * least_share).toArrow()
+    kept = runs.filter(F.col("seen") >= places * least_run_share).toArrow()
     automaton = build_automaton(kept["run"].to_numpy().view(np.uint64), kept["seen"].to_numpy(), order)
     frequent = words.filter(F.col("seen") >= max(1, tokens * least_share)).toArrow()
     values, seen = frequent["key"].to_numpy().view(np.uint64), frequent["seen"].to_numpy()
