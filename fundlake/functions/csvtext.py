@@ -21,7 +21,7 @@ _FIELD_BREAK = "\u0000"
 _SEPARATOR = r'\G((?:"[^"]*+"?+|[^,"])*+),'
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def strip_carriage_return(line: Column) -> Column:

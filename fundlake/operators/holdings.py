@@ -154,20 +154,21 @@ def fund_concentration(positions: DataFrame, top: int = 10) -> DataFrame:
     ``top`` largest positions.  Weights use non-cash market value only; both
     are null when that total is zero or null.
     """
-    rows = non_cash(positions).filter(F.col("market_value").isNotNull())
-    w = Window.partitionBy(*REPORT_KEYS)
-    ranked = Window.partitionBy(*REPORT_KEYS).orderBy(F.col("market_value").desc(), F.col("symbol").asc())
-    weighted = rows.select(
-        *REPORT_KEYS,
-        "market_value",
-        F.sum("market_value").over(w).alias("_total"),
-        F.row_number().over(ranked).alias("_rank"),
-    )
-    weight = F.when(F.col("_total") != 0, F.col("market_value") / F.col("_total"))
-    return weighted.groupBy(*REPORT_KEYS).agg(
+    rows = non_cash(positions).filter(F.col("market_value").isNotNull()).select(*REPORT_KEYS, "symbol", "market_value")
+    totals = rows.groupBy(*REPORT_KEYS).agg(
         F.count(F.lit(1)).alias("n_positions"),
-        F.sum(weight * weight).alias("hhi"),
-        F.sum(F.when(F.col("_rank") <= top, weight)).alias("top_share"),
+        F.sum("market_value").alias("_total"),
+        F.sum(F.col("market_value") * F.col("market_value")).alias("_squares"),
+    )
+    # The rank limit is applied before the shuffle, so a report sends few rows from each task.
+    ranked = Window.partitionBy(*REPORT_KEYS).orderBy(F.col("market_value").desc(), F.col("symbol").asc())
+    largest = rows.withColumn("_rank", F.row_number().over(ranked)).filter(F.col("_rank") <= top)
+    largest = largest.groupBy(*REPORT_KEYS).agg(F.sum("market_value").alias("_largest"))
+    same = [totals[c].eqNullSafe(largest[c]) for c in REPORT_KEYS]
+    total = F.when(F.col("_total") != 0, F.col("_total"))
+    return totals.join(largest, same).select(
+        *(totals[c] for c in REPORT_KEYS), "n_positions",
+        (F.col("_squares") / (total * total)).alias("hhi"), (F.col("_largest") / total).alias("top_share"),
     )
 
 

@@ -3,8 +3,8 @@
 A position links its symbol to its instrument id (ISIN or SEDOL).  Chains of
 such links define one instrument identity.  Components are found by
 iterative minimum-label propagation over the distinct undirected links: each
-round is a join and a grouped ``min`` (combined map-side), and the labels are
-checkpointed to the shared folder so the lineage stays short and a lost
+round is a few joins and a grouped ``min`` (combined map-side), until no label
+changes, and the labels are checkpointed to the shared folder so the lineage stays short and a lost
 executor only costs the current round.
 """
 
@@ -26,7 +26,7 @@ def identifier_links(rows: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def resolve_identities(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
+def resolve_identities(rows: DataFrame) -> DataFrame:
     """One row per identifier: ``group_id`` (smallest identifier of its
     component in binary order) and ``group_size``."""
     spark = rows.sparkSession
@@ -39,19 +39,25 @@ def resolve_identities(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
     links = identifier_links(rows).checkpoint()
     labels = ids.select("identifier", F.col("identifier").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = links.join(labels.withColumnRenamed("identifier", "src"), "src").groupBy(
-            F.col("dst").alias("identifier")
-        ).agg(F.min("label").alias("offer"))
-        updated = labels.join(offers, "identifier", "left").select(
-            "identifier",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
+    changed = True
+    while changed:
+        # A neighbour's smaller label is offered to the identifier and to the
+        # one its own label names, which hands it on to the whole group.
+        ends = links.join(labels.withColumnRenamed("identifier", "src"), "src").select("dst", F.col("label").alias("offer"))
+        near = ends.join(labels.withColumnRenamed("identifier", "dst"), "dst").filter(F.col("offer") < F.col("label"))
+        offers = near.select(F.col("dst").alias("identifier"), "offer").unionByName(
+            near.select(F.col("label").alias("identifier"), "offer")
+        ).groupBy("identifier").agg(F.min("offer").alias("offer"))
+        hooked = labels.join(offers, "identifier", "left").select(
+            "identifier", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
         ).checkpoint()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+        # Jump to the label's own label, so that rounds grow with the logarithm of a chain.
+        further = hooked.select(F.col("identifier").alias("label"), F.col("label").alias("next"))
+        updated = hooked.join(further, "label").select(
+            "identifier", F.col("next").alias("label"), (F.col("next") < F.col("before")).alias("changed")
+        ).checkpoint()
+        changed = not updated.filter("changed").isEmpty()
+        labels = updated.drop("changed")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         "identifier", F.col("label").alias("group_id"), "group_size"

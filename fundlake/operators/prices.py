@@ -77,12 +77,10 @@ def open_price_history(month_open: DataFrame) -> DataFrame:
     )
 
 
-def month_end_price_panel(daily: DataFrame) -> DataFrame:
+def month_end_price_panel(daily: DataFrame, last_day: dt.date | None) -> DataFrame:
     """Price of every instrument at every month end from its first priced month
-    through the last month of the whole table, carried forward from the last
-    priced day on or before the month end."""
-    # The last month of the table is one scalar, fetched once.
-    last_day = daily.agg(F.max("price_date")).first()[0]
+    through the month of ``last_day`` (null for an empty table), carried forward
+    from the last priced day on or before the month end."""
     if last_day is None:
         last_day = dt.date(1970, 1, 1)
     last_month = dt.date(last_day.year, last_day.month, 1)

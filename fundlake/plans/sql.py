@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.plans import context
+from fundlake.sources.store import write_csv
 from fundlake.sources.tables import read_table
 
 # Views every report can use.
 CORE_VIEWS = ("positions", "prices", "daily_prices", "equity_prices", "bond_prices")
 
-# A report people run often: each fund's latest month by asset class, with
-# how much of it the reference prices cover.
+# A report people run often: each fund's positions by asset class, with how
+# much of it the reference prices cover.
 DEFAULT_REPORT = """
 SELECT p.source, p.financial_type, count(*) AS n_positions,
        sum(p.market_value) AS market_value,
@@ -27,7 +28,8 @@ GROUP BY p.source, p.financial_type
 def register_report_views(spark: SparkSession, folder: str, fund_views: bool = True) -> list[str]:
     """Register the core views and, optionally, one view per fund named
     ``fund_<source>``.  Fund names are data, so they are prefixed and can
-    never replace a core view.  Returns the registered names."""
+    never replace a core view; names with other characters than letters, digits
+    and ``_`` are written in backquotes in SQL.  Returns the registered names."""
     positions = context.holdings(spark, folder)
     views = {
         "positions": positions,
@@ -43,9 +45,10 @@ def register_report_views(spark: SparkSession, folder: str, fund_views: bool = T
         # One small row per fund.
         for row in positions.select("source").distinct().collect():
             source = row["source"]
-            if source and source.replace("_", "").isalnum():
+            if source:
                 view = f"fund_{source}"
-                positions.filter(F.col("source") == source).createOrReplaceTempView(view)
+                quoted = view.replace("`", "``")
+                positions.filter(F.col("source") == source).createOrReplaceTempView(f"`{quoted}`")
                 names.append(view)
     return names
 
@@ -59,6 +62,15 @@ def run_report(spark: SparkSession, sql_text: str) -> DataFrame:
     return spark.sql(text)
 
 
+def export_report(spark: SparkSession, folder: str, name: str, sql_text: str, out_folder: str) -> str:
+    """Run a user's query and write its result as ``<name>_result.csv`` below
+    ``out_folder``, replacing an earlier result.  Returns the path."""
+    register_report_views(spark, folder)
+    path = f"{out_folder.rstrip('/')}/{name}_result.csv"
+    write_csv(run_report(spark, sql_text), path)
+    return path
+
+
 def sql_report(spark: SparkSession, folder: str, sql_text: str = DEFAULT_REPORT) -> DataFrame:
     """Run a user's read-only SQL over positions, per-fund views and prices."""
     register_report_views(spark, folder)

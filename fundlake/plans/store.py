@@ -26,6 +26,7 @@ from fundlake.sources.refresh import (
     resumable_refresh,
     touched_report_months,
 )
+from fundlake.sources.tables import read_table
 
 
 def create_and_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,43 +99,54 @@ def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The whole load: price feeds to the long price table, landing files to
     the manifest, the rejects and the refreshed positions table.
 
-    Every written table is replaced or refreshed idempotently, and the
-    position refresh resumes from its progress log after a stop, so a rerun
-    or a restart ends in the same state.
+    Every written table is replaced or refreshed idempotently.  A run that was
+    stopped is resumed from its progress log if the inputs are still the same;
+    otherwise a new one starts from the stored positions.
     """
     base = work_dir(spark, "etl", folder)
     prices = context.prices(spark, folder)
-    prices.write.mode("overwrite").partitionBy("financial_type").parquet(base + "/prices")
+    prices.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("financial_type").parquet(base + "/prices")
     # Parsed once; the rejects, the quarantine and the refresh read the result.
     parse = context.reports(spark, folder).materialized()
     file_manifest(spark, folder).write.mode("overwrite").parquet(base + "/manifest")
     parse.rejected_files().write.mode("overwrite").parquet(base + "/rejected_files")
     parse.quarantined_lines().write.mode("overwrite").parquet(base + "/quarantined_lines")
-    path = base + "/positions"
-    _ensure_seeded(spark, folder, path)
-    resumable_refresh(spark, parse, path, base + "/progress", run_key=_input_key(spark, folder))
+    path, log = base + "/positions", base + "/progress"
+    key = _input_key(spark, folder)
+    if not _unfinished(spark, base + "/run", key):
+        _reset_progress_log(spark, log)
+        _note_run(spark, base + "/run", key, "started")
+    if _unfinished(spark, base + "/run", key) == "started":
+        _seed(spark, folder, path)
+        _note_run(spark, base + "/run", key, "seeded")
+    resumable_refresh(spark, parse, path, log, run_key=key)
+    _note_run(spark, base + "/run", key, "finished")
     return store.read_positions(spark, path)
 
 
-def _ensure_seeded(spark: SparkSession, folder: str, path: str) -> None:
-    """Seed the positions table from the stored positions on the first run
-    only; the marker is written after the seed completes, so a run stopped
-    while seeding seeds again."""
-    marker = path + "_seeded"
-    if store.table_exists(spark, marker):
-        return
-    _seed(spark, folder, path)
-    spark.createDataFrame([(1,)], "seeded INT").write.mode("overwrite").parquet(marker)
+RUN_SCHEMA = "run_key string, state string, step bigint"
+
+
+def _unfinished(spark: SparkSession, notes: str, key: str) -> str | None:
+    """How far the latest run came, if it worked on the same inputs and did not finish."""
+    last = store.read_or_empty(spark, notes, RUN_SCHEMA).orderBy(F.desc("step")).first()
+    return last["state"] if last and last["run_key"] == key and last["state"] != "finished" else None
+
+
+def _note_run(spark: SparkSession, notes: str, key: str, state: str) -> None:
+    step = store.read_or_empty(spark, notes, RUN_SCHEMA).count()
+    spark.createDataFrame([(key, state, step)], RUN_SCHEMA).write.mode("append").parquet(notes)
 
 
 def _input_key(spark: SparkSession, folder: str) -> str:
-    """A fingerprint of the landing area, so a progress log belongs to one set of inputs."""
-    files = file_manifest(spark, folder)
-    row = files.agg(
-        F.sum(F.xxhash64("file_id", "file_name", "arrived_at").cast("decimal(38,0)")).alias("h"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    return f"{row['n']}-{row['h']}"
+    """A fingerprint of all rows the load reads, so a stopped run is only resumed over the same ones."""
+    parts = []
+    for name in ("report_files", "report_lines", "holdings"):
+        rows = read_table(spark, folder, name)
+        nulls = F.concat_ws("", *(F.col(c).isNull().cast("string") for c in rows.columns))
+        row = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns, nulls).cast("decimal(38,0)"))).first()
+        parts.append(f"{row[0]}_{row[1]}")
+    return "-".join(parts)
 
 
 def positions_csv_export(spark: SparkSession, folder: str, date_format: str = "yyyy-MM-dd") -> DataFrame:

@@ -22,7 +22,7 @@ def streaming_report_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Continuously ingest landed report files; returns all positions appended."""
     base = work_dir(spark, "streaming_report_ingest", folder)
     files = table_stream(spark, folder, "report_files")
-    query = ingest.start_report_ingest(files, read_table(spark, folder, "report_lines"), base, base + "/_checkpoint")
+    query = ingest.start_report_ingest(files, lambda: read_table(spark, folder, "report_lines"), base, base + "/_checkpoint")
     query.awaitTermination()
     return ingest.ingested_positions(spark, base)
 
@@ -60,7 +60,7 @@ def streaming_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         table_stream(spark, folder, "report_files"),
         table_stream(spark, folder, "equity_prices"),
         table_stream(spark, folder, "bond_prices"),
-        read_table(spark, folder, "report_lines"),
+        lambda: read_table(spark, folder, "report_lines"),
         base,
         base + "/_checkpoint",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fundlake import __version__
 
@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -67,6 +68,13 @@ def work_dir(spark: SparkSession, job: str, *keys: str) -> str:
     return f"{shared_dir(spark)}/fundlake/v{__version__}/{job}/{tag}"
 
 
+def written(df: DataFrame, job: str, *keys: str) -> DataFrame:
+    """Write a job's result to its folder, replacing an earlier one, and read it back."""
+    path = work_dir(df.sparkSession, job, *keys)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, never-used folder for one run of a job."""
     return f"{shared_dir(spark)}/fundlake/v{__version__}/{job}/run-{uuid.uuid4().hex[:16]}"

@@ -78,13 +78,15 @@ def resumable_refresh(
     ``max_pieces`` bounds the work of one call.  Returns the number of pieces
     left.
     """
+    # A run cut into another number of pieces has other pieces, and its own progress.
+    run_key = f"{run_key}-{pieces}"
     done = {r["piece"] for r in _logged(spark, log, run_key)}
     stage = f"{log}_staged/{_safe(run_key)}"
     if STAGED not in done:
         piece = _piece(pieces).alias("piece")
-        parse.positions().select(*POSITION_COLUMNS, piece).write.mode("overwrite").partitionBy("piece").parquet(
-            stage + "/rows"
-        )
+        parse.positions().select(*POSITION_COLUMNS, piece).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("piece").parquet(stage + "/rows")
         seen_funds(parse).select("source", piece).write.mode("overwrite").parquet(stage + "/seen")
         _log(spark, log, run_key, STAGED)
     todo = [p for p in range(pieces) if p not in done]

@@ -44,13 +44,14 @@ def create_positions_table(spark: SparkSession, path: str) -> DataFrame:
 
 def append_positions(rows: DataFrame, path: str) -> None:
     """Append rows, keeping every duplicate."""
-    rows.select(*POSITION_COLUMNS).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    rows.select(*POSITION_COLUMNS).hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def overwrite_positions(rows: DataFrame, path: str) -> None:
     """Replace the whole table with ``rows``."""
     (
         rows.select(*POSITION_COLUMNS)
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
@@ -61,7 +62,8 @@ def overwrite_positions(rows: DataFrame, path: str) -> None:
 def replace_partitions(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (PARTITION_COLUMN,)) -> None:
     """Replace exactly the partitions present in ``rows``; others are untouched."""
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -91,7 +93,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, date_format:
     only for reports of bounded size.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).option("dateFormat", date_format).csv(path)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.options(**CSV_OPTIONS).option("dateFormat", date_format).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema, date_format: str = "yyyy-MM-dd") -> DataFrame:
@@ -116,10 +119,11 @@ def export_positions_csv(rows: DataFrame, path: str, date_format: str = "yyyy-MM
         F.col("source").alias("fund"),
         F.date_format("data_date", "yyyy-MM-dd").alias("report_date"),
     )
-    # No repartition by fund: a large fund would land in one task.  Each
-    # output folder may hold several files, which read back as one.
+    # Rebalancing gathers an output's rows in few files and still splits a large fund.
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", "fund", "report_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .options(**CSV_OPTIONS)
         .option("dateFormat", date_format)
         .partitionBy("fund", "report_date")

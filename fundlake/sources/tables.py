@@ -8,7 +8,7 @@ feeds (``equity_prices``, ``bond_prices``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TABLE_NAMES = ("report_files", "report_lines", "holdings", "equity_prices", "bond_prices")
@@ -24,15 +24,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_holdings(spark: SparkSession, folder: str, with_row_key: bool = False) -> DataFrame:
-    """Stored positions.  ``with_row_key`` adds ``row_key``, a stable identity of
-    each stored row (file and row position), used where repeated rows must stay
-    distinguishable, such as repeatable sampling."""
+    """Stored positions.  ``with_row_key`` adds ``row_key``, a hash
+    of the row's content and its number among identical rows.  It does not
+    depend on how the table is stored, so a sample drawn by it is repeatable."""
     df = read_table(spark, folder, "holdings")
     if with_row_key:
-        df = df.withColumn(
-            "row_key",
-            F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")),
-        )
+        content = F.xxhash64(*df.columns, F.concat_ws("", *(F.col(c).isNull().cast("string") for c in df.columns)))
+        same = Window.partitionBy("_content").orderBy("_content")
+        df = df.withColumn("_content", content).withColumn("_copy", F.row_number().over(same))
+        df = df.withColumn("row_key", F.xxhash64("_content", "_copy")).drop("_content", "_copy")
     return df
 
 

@@ -9,6 +9,8 @@ failures and restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,16 +25,19 @@ BATCH_COLUMN = "batch_id"
 
 def start_report_ingest(
     files: DataFrame,
-    report_lines: DataFrame,
+    report_lines: Callable[[], DataFrame],
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting the file stream ``files`` (rows shaped like
-    ``report_files``) into ``out_path/positions`` and ``out_path/rejected``."""
+    ``report_files``) into ``out_path/positions`` and ``out_path/rejected``.
+
+    ``report_lines`` gives the line table and is called in every batch, so lines
+    that land after the start are found."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parse = parse_reports(batch, report_lines)
+        parse = parse_reports(batch, report_lines())
         tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
         store.replace_partitions(
             parse.positions().select(*POSITION_COLUMNS, tag), out_path + "/positions", (BATCH_COLUMN,)

@@ -4,53 +4,52 @@
   aggregation per asset class, instrument and day whose state holds each
   day's winning quote and count, so a late row for an old day revises that
   day.  Updated days are merged into a table partitioned by month.
-* :func:`start_latest_prices` keeps each instrument's latest daily price with
-  a small per-instrument state: a late row for an older day never displaces
+* :func:`start_latest_prices` keeps each instrument's latest daily price as a
+  streaming maximum: a late row for an older day never displaces
   a newer day, a late row for the latest day can change its price.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fundlake.operators.prices import DAY_KEYS, INSTRUMENT_KEYS, daily_prices
-from fundlake.session import ensure_checkpoint_dir
-from fundlake.sources import store
 from fundlake.sources.prices import conform_prices
+from fundlake.sources.versions import VersionedTable
 
 DAILY_COLUMNS = ("financial_type", "symbol", "price_date", "price", "last_time", "n_quotes")
 LATEST_COLUMNS = ("financial_type", "symbol", "price_date", "price")
 
 
+DAILY_SCHEMA = (
+    "financial_type string, symbol string, price_date date, price double, last_time timestamp_ntz, "
+    "n_quotes bigint, price_month date"
+)
+LATEST_SCHEMA = "financial_type string, symbol string, price_date date, price double"
+
+
+def daily_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The daily price table, replaced month by month."""
+    return VersionedTable(spark, path, DAILY_SCHEMA, ("price_month",))
+
+
 def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, mode: str) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def merge_daily(spark: SparkSession, updates: DataFrame, path: str) -> None:
-    """Merge updated days into the month-partitioned daily table: each touched
-    month is rewritten with its untouched days and the updated ones."""
+def merge_daily(spark: SparkSession, updates: DataFrame, path: str, batch_id: int) -> None:
+    """Merge updated days into the daily table: each touched month gets a new
+    version with its untouched days and the updated ones."""
+    table = daily_table(spark, path)
     updates = updates.select(*DAILY_COLUMNS).withColumn("price_month", F.trunc("price_date", "month"))
-    if store.table_exists(spark, path):
-        months = updates.select("price_month").distinct()
-        current = spark.read.parquet(path)
-        kept = current.join(months, "price_month", "left_semi").join(
-            updates.select(*DAY_KEYS), list(DAY_KEYS), "left_anti"
-        )
-        ensure_checkpoint_dir(spark)
-        # The touched months are read and rewritten, so the new contents are
-        # materialised in the shared checkpoint folder first.
-        staged = kept.select(*updates.columns).unionByName(updates).checkpoint()
-    else:
-        staged = updates
-    store.replace_partitions(staged, path, ("price_month",))
+    kept = table.read().join(updates.select("price_month").distinct(), "price_month", "left_semi").join(
+        updates.select(*DAY_KEYS), list(DAY_KEYS), "left_anti"
+    )
+    table.replace(kept.select(*updates.columns).unionByName(updates), batch_id)
 
 
 def start_daily_prices(
@@ -63,62 +62,21 @@ def start_daily_prices(
     """Maintain the daily price table at ``path`` from the two feed streams."""
     spark = equity_stream.sparkSession
     daily = daily_prices(conform_prices(equity_stream, bond_stream))
-    return _start(daily, lambda batch, _id: merge_daily(spark, batch, path), checkpoint, available_now, "update")
+    return _start(daily, lambda batch, batch_id: merge_daily(spark, batch, path, batch_id), checkpoint, available_now, "update")
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*DAILY_COLUMNS)
-
-
-_LATEST_OUT = "financial_type string, symbol string, day int, price double"
-_LATEST_STATE = "day int, time string, has_price boolean, price double"
-
-
-def _latest_updater():
-    """The per-instrument state update, built in a closure so it ships to the
-    Python workers by value, without importing this package there."""
-
-    def keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Order of quotes: day, then time, then price with a null price lowest.
-        best = None
-        if state.exists:
-            day, time, has, price = state.get
-            best = (day, time, has, price if has else 0.0)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            has = pdf["price"].notna()
-            ordered = pdf.assign(_has=has, _p=pdf["price"].where(has, 0.0)).sort_values(
-                ["day", "time", "_has", "_p"], kind="mergesort"
-            )
-            top = ordered.iloc[-1]
-            candidate = (int(top["day"]), str(top["time"]), bool(top["_has"]), float(top["_p"]))
-            if best is None or candidate > best:
-                best = candidate
-        if best is None:
-            return
-        price = best[3] if best[2] else None
-        state.update((best[0], best[1], best[2], price))
-        yield pd.DataFrame({"financial_type": [key[0]], "symbol": [key[1]], "day": [best[0]], "price": [price]})
-
-    return keep_latest
-
-
-def merge_latest(spark: SparkSession, updates: DataFrame, path: str) -> None:
-    """Replace the updated instruments' rows of the latest-price table."""
-    rows = updates.select(
-        *INSTRUMENT_KEYS,
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("price_date"),
-        "price",
-    )
-    if store.table_exists(spark, path):
-        ensure_checkpoint_dir(spark)
-        kept = spark.read.parquet(path).join(rows.select(*INSTRUMENT_KEYS), list(INSTRUMENT_KEYS), "left_anti")
-        staged = kept.select(*LATEST_COLUMNS).unionByName(rows).checkpoint()
-    else:
-        staged = rows
-    # One row per instrument: the table is small and rewritten whole.
-    staged.write.mode("overwrite").parquet(path)
+    return daily_table(spark, path).read().select(*DAILY_COLUMNS)
+
+
+def merge_latest(spark: SparkSession, updates: DataFrame, path: str, batch_id: int) -> None:
+    """Replace the updated instruments' rows of the latest-price table.
+
+    One row per instrument: the table is small and gets a whole new version."""
+    table = VersionedTable(spark, path, LATEST_SCHEMA)
+    rows = updates.select(*LATEST_COLUMNS)
+    kept = table.read().join(rows.select(*INSTRUMENT_KEYS), list(INSTRUMENT_KEYS), "left_anti")
+    table.replace(kept.select(*LATEST_COLUMNS).unionByName(rows), batch_id)
 
 
 def start_latest_prices(
@@ -130,17 +88,17 @@ def start_latest_prices(
 ) -> StreamingQuery:
     """Maintain the latest daily price of every instrument at ``path``."""
     spark = equity_stream.sparkSession
-    rows = conform_prices(equity_stream, bond_stream).select(
-        *INSTRUMENT_KEYS,
-        F.datediff("price_date", F.lit("1970-01-01").cast("date")).alias("day"),
-        F.date_format("price_time", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("time"),
-        "price",
+    # The greatest quote by day, time and price; maxima combine before the shuffle.
+    latest = (
+        conform_prices(equity_stream, bond_stream)
+        .groupBy(*INSTRUMENT_KEYS)
+        .agg(F.max(F.struct("price_date", "price_time", "price")).alias("last"))
+        .select(*INSTRUMENT_KEYS, "last.price_date", "last.price")
     )
-    latest = rows.groupBy(*INSTRUMENT_KEYS).applyInPandasWithState(
-        _latest_updater(), _LATEST_OUT, _LATEST_STATE, "update", GroupStateTimeout.NoTimeout
+    return _start(
+        latest, lambda batch, batch_id: merge_latest(spark, batch, path, batch_id), checkpoint, available_now, "update"
     )
-    return _start(latest, lambda batch, _id: merge_latest(spark, batch, path), checkpoint, available_now, "update")
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LATEST_COLUMNS)
+    return VersionedTable(spark, path, LATEST_SCHEMA).read().select(*LATEST_COLUMNS)

@@ -12,13 +12,15 @@ Report files and feed rows arrive on streams.  Each micro-batch:
    daily table and rewrites the result buckets holding them, keeping the
    other instruments' stored rows.
 
-Every write replaces partitions derived from the batch or recomputed from the
-logs, so replaying a batch after a failure gives the same tables, and the
+The logs' partitions belong to one batch, and the daily table and the result
+get a new version that readers see once it is complete, so replaying a batch after a failure gives the same tables, and the
 stream's checkpoint makes a restart resume after the last finished batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +33,8 @@ from fundlake.session import ensure_checkpoint_dir
 from fundlake.sources import store
 from fundlake.sources.prices import conform_prices
 from fundlake.sources.reports import parse_reports
-from fundlake.streaming.prices import merge_daily
+from fundlake.sources.versions import VersionedTable
+from fundlake.streaming.prices import daily_table, merge_daily
 
 BUCKETS = 64
 FILE_COLUMNS = ("file_id", "folder", "file_name", "size_bytes", "arrived_at")
@@ -69,7 +72,7 @@ def process_batch(
     spark: SparkSession,
     batch: DataFrame,
     batch_id: int,
-    report_lines: DataFrame,
+    report_lines: Callable[[], DataFrame],
     base: str,
     buckets: int = BUCKETS,
 ) -> None:
@@ -77,7 +80,7 @@ def process_batch(
     files = batch.filter(F.col("kind") == "file").select(*FILE_COLUMNS)
     quotes = batch.filter(F.col("kind") == "quote").select(*PRICE_COLUMNS)
 
-    parse = parse_reports(files, report_lines)
+    parse = parse_reports(files, report_lines())
     new_positions = parse.positions_with_file().select("file_id", *POSITION_COLUMNS)
     store.replace_partitions(new_positions.select("*", tag), base + "/positions", ("batch_id",))
     store.replace_partitions(
@@ -91,7 +94,7 @@ def process_batch(
     if not touched_days.isEmpty():
         log = spark.read.parquet(base + "/quotes")
         days = log.join(touched_days, [*DAY_KEYS, "price_month"], "left_semi").select(*PRICE_COLUMNS)
-        merge_daily(spark, daily_prices(days), base + "/daily")
+        merge_daily(spark, daily_prices(days), base + "/daily", batch_id)
 
     # Instruments this batch touched: new positions or new quotes.
     touched = (
@@ -106,39 +109,30 @@ def process_batch(
     touched = touched.checkpoint()
     positions = store.read_or_empty(spark, base + "/positions", _positions_schema())
     positions = positions.join(touched.select(*INSTRUMENT_KEYS), list(INSTRUMENT_KEYS), "left_semi")
-    daily = store.read_or_empty(spark, base + "/daily", DAILY_SCHEMA)
+    daily = daily_table(spark, base + "/daily").read()
     daily = daily.join(touched.select(*INSTRUMENT_KEYS), list(INSTRUMENT_KEYS), "left_semi")
     fresh = reconcile_prices(positions, daily, keep=["file_id"], ordered=False).withColumn(
         "bucket", _report_bucket(buckets)
     )
-    result_path = base + "/reconciliation"
-    if store.table_exists(spark, result_path):
-        # The touched buckets keep their other instruments' rows as stored.
-        touched_report = touched.select(
-            F.col("financial_type").alias("fin_type"), "symbol", "bucket"
-        )
-        kept = (
-            spark.read.schema(RESULT_SCHEMA)
-            .parquet(result_path)
-            .join(touched_report.select("bucket").distinct(), "bucket", "left_semi")
-            .join(touched_report.select("fin_type", "symbol"), ["fin_type", "symbol"], "left_anti")
-        )
-        staged = kept.select(*fresh.columns).unionByName(fresh).checkpoint()
-    else:
-        staged = fresh
-    store.replace_partitions(staged, result_path, ("bucket",))
-
-
-DAILY_SCHEMA = (
-    "financial_type string, symbol string, price_date date, price double, last_time timestamp_ntz, "
-    "n_quotes bigint, price_month date"
-)
+    # The touched buckets keep their other instruments' rows as stored.
+    table = result_table(spark, base)
+    kept = table.read().join(touched.select("bucket").distinct(), "bucket", "left_semi").join(
+        touched.select(F.col("financial_type").alias("fin_type"), "symbol"), ["fin_type", "symbol"], "left_anti"
+    )
+    table.replace(kept.select(*fresh.columns).unionByName(fresh), batch_id)
+
+
 RESULT_SCHEMA = (
     "file_id bigint, source string, data_date date, symbol string, fin_type string, ref_price_date date, "
     "ref_price double, fund_price double, diff double, bucket int"
 )
 
 
+def result_table(spark: SparkSession, base: str) -> VersionedTable:
+    """The reconciliation, replaced by buckets of instruments."""
+    return VersionedTable(spark, base + "/reconciliation", RESULT_SCHEMA, ("bucket",))
+
+
 def _report_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("fin_type"), F.col("symbol")), F.lit(buckets)).cast("int")
 
@@ -147,7 +141,7 @@ def start_reconciliation(
     files: DataFrame,
     equity_stream: DataFrame,
     bond_stream: DataFrame,
-    report_lines: DataFrame,
+    report_lines: Callable[[], DataFrame],
     base: str,
     checkpoint: str,
     available_now: bool = True,
@@ -156,7 +150,8 @@ def start_reconciliation(
     """Start keeping ``base/reconciliation`` current from the three streams.
 
     ``buckets`` sets how finely the result is partitioned: a batch rewrites
-    the buckets holding the instruments it touched.  The value must stay the
+    the buckets holding the instruments it touched.  ``report_lines`` is called in
+    every batch, so lines that land later are found.  The value must stay the
     same across restarts.
     """
     spark = files.sparkSession
@@ -169,6 +164,4 @@ def start_reconciliation(
 
 
 def read_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    return store.read_or_empty(spark, base + "/reconciliation", RESULT_SCHEMA).select(
-        "file_id", *RECONCILIATION_COLUMNS
-    )
+    return result_table(spark, base).read().select("file_id", *RECONCILIATION_COLUMNS)

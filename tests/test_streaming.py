@@ -63,13 +63,13 @@ def test_streaming_ingest_and_reconciliation_with_restarts(spark, tmp_path):
         land_in_chunks(eq, "received_at", str(tmp_path / "eq"), chunk)
         land_in_chunks(bd, "received_at", str(tmp_path / "bd"), chunk)
         ingest.start_report_ingest(
-            directory_stream(spark, str(tmp_path / "files"), files.schema), lines, out_ingest, str(tmp_path / "ck_i")
+            directory_stream(spark, str(tmp_path / "files"), files.schema), lambda: lines, out_ingest, str(tmp_path / "ck_i")
         ).awaitTermination()
         reconcile.start_reconciliation(
             directory_stream(spark, str(tmp_path / "files"), files.schema),
             directory_stream(spark, str(tmp_path / "eq"), eq.schema),
             directory_stream(spark, str(tmp_path / "bd"), bd.schema),
-            lines,
+            lambda: lines,
             out_recon,
             str(tmp_path / "ck_r"),
         ).awaitTermination()
