@@ -46,6 +46,9 @@ def fund_from_name(file_name: ColumnOrName) -> Column:
     return F.when(snake != "", snake)
 
 
+# Regular expressions whose first group is a date text, each with the formats to try on it.
+DateShapes = Sequence[tuple[str, Sequence[str]]]
+
 # Date shapes searched in a file name, each with the formats tried on its
 # leftmost match, in order.  A shape whose match is not a valid date gives way
 # to the next shape, never to a later match of the same shape.
@@ -59,7 +62,7 @@ DEFAULT_DATE_SHAPES: tuple[tuple[str, tuple[str, ...]], ...] = (
 
 def date_from_name(
     file_name: ColumnOrName,
-    shapes: Sequence[tuple[str, Sequence[str]]] = DEFAULT_DATE_SHAPES,
+    shapes: DateShapes = DEFAULT_DATE_SHAPES,
 ) -> Column:
     """Report date recovered from a file name, or null.
 

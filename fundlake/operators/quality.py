@@ -89,3 +89,21 @@ def unknown_asset_classes(positions: DataFrame) -> DataFrame:
         F.min("data_date").alias("first_date"),
         F.max("data_date").alias("last_date"),
     )
+
+
+def bond_price_per_100_check(positions: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Government bonds whose market value is not price times quantity over 100.
+
+    ``factor`` is the market value over price times quantity; ``scaling`` is
+    ``unit`` where that is 1, else ``other``.
+    """
+    product = F.col("price") * F.col("quantity")
+
+    def differs(expected: F.Column) -> F.Column:
+        return F.abs(F.col("market_value") - expected) > rel_tol * F.abs(expected)
+
+    return positions.filter((F.col("financial_type") == "Government Bond") & differs(product / 100)).select(
+        "source", "data_date", "symbol", "price", "quantity", "market_value", (product / 100).alias("expected"),
+        F.when(product != 0, F.col("market_value") / product).alias("factor"),
+        F.when(differs(product), "other").otherwise("unit").alias("scaling"),
+    )

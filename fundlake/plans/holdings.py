@@ -70,6 +70,11 @@ def report_date_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.report_date_check(_h(spark, folder))
 
 
+def bond_price_per_100_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Bonds whose market value is not price times quantity over 100, with the scale used instead."""
+    return quality.bond_price_per_100_check(_h(spark, folder))
+
+
 def unknown_asset_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Positions whose asset class is not priced or cash."""
     return quality.unknown_asset_classes(_h(spark, folder))
@@ -219,3 +224,10 @@ SELECT source, data_date, nav, coalesce(cash, 0) / nullif(nav, 0) AS cash_share,
        lag(data_date) OVER w AS prev_date, nav - lag(nav) OVER w AS nav_change,
        (nav - lag(nav) OVER w) / nullif(lag(nav) OVER w, 0) * 100 AS nav_change_pct
 FROM r WINDOW w AS (PARTITION BY source ORDER BY data_date)"""
+
+BOND_PRICE_PER_100_CHECK_SQL = """
+SELECT source, data_date, symbol, price, quantity, market_value, price * quantity / 100 AS expected,
+       market_value / nullif(price * quantity, 0) AS factor,
+       CASE WHEN abs(market_value - price * quantity) <= 1e-9 * abs(price * quantity) THEN 'unit' ELSE 'other' END AS scaling
+FROM holdings
+WHERE financial_type = 'Government Bond' AND abs(market_value - price * quantity / 100) > 1e-9 * abs(price * quantity / 100)"""

@@ -80,6 +80,22 @@ def reconciliation_break_history(spark: SparkSession, folder: str) -> DataFrame:
     return ops.break_history(_recon(spark, folder))
 
 
+def price_break_by_source_of_price(spark: SparkSession, folder: str, max_age_days: int = 5) -> DataFrame:
+    """Breaks per fund and asset class by how old the reference price was."""
+    age = F.datediff("data_date", "ref_price_date")
+    size = F.abs("diff")
+    percent = F.when(F.col("ref_price") != 0, size / F.abs("ref_price") * 100)
+    origin = F.when(age == 0, "exact").when(age > max_age_days, "stale").otherwise("earlier")
+    return (
+        _recon(spark, folder).filter("ref_price_date is not null")
+        .groupBy("source", "fin_type", origin.alias("price_origin"))
+        .agg(
+            F.count("*").alias("n_positions"), F.count_if(F.col("diff") != 0).alias("n_breaks"),
+            F.sum(size).alias("sum_abs_diff"), F.max(size).alias("max_abs_diff"), F.avg(percent).alias("mean_break_pct"),
+        )
+    )
+
+
 def report_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first rows of the ordered reconciliation report."""
     return price_reconciliation(spark, folder).limit(n)
@@ -171,3 +187,10 @@ def point_in_time_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         parse.manifest_ok.select("file_id", F.col("arrived_at").alias("known_at")), "file_id"
     )
     return reconcile_as_known(rows, context.prices(spark, folder))
+
+PRICE_BREAK_BY_SOURCE_OF_PRICE_SQL = f"""WITH {_RECON_CTE}
+SELECT source, fin_type,
+       CASE WHEN ref_price_date = data_date THEN 'exact' WHEN data_date - ref_price_date > 5 THEN 'stale' ELSE 'earlier' END AS price_origin,
+       count(*) AS n_positions, count(*) FILTER (diff <> 0) AS n_breaks, sum(abs(diff)) AS sum_abs_diff,
+       max(abs(diff)) AS max_abs_diff, avg(abs(diff) / abs(ref_price) * 100) FILTER (ref_price <> 0) AS mean_break_pct
+FROM recon WHERE ref_price_date IS NOT NULL GROUP BY ALL"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.plans import context
-from fundlake.sources.store import write_csv
+from fundlake.session import work_dir
+from fundlake.sources.store import read_csv, write_csv
 from fundlake.sources.tables import read_table
 
 # Views every report can use.
@@ -62,13 +63,38 @@ def run_report(spark: SparkSession, sql_text: str) -> DataFrame:
     return spark.sql(text)
 
 
-def export_report(spark: SparkSession, folder: str, name: str, sql_text: str, out_folder: str) -> str:
-    """Run a user's query and write its result as ``<name>_result.csv`` below
-    ``out_folder``, replacing an earlier result.  Returns the path."""
-    register_report_views(spark, folder)
-    path = f"{out_folder.rstrip('/')}/{name}_result.csv"
-    write_csv(run_report(spark, sql_text), path)
-    return path
+# Rows and market value of every stored report.
+REPORT_SIZES_SQL = """
+SELECT source, data_date, count(*) AS n_rows, sum(market_value) AS market_value
+FROM positions
+GROUP BY source, data_date
+ORDER BY source, data_date
+"""
+
+
+def sql_report_export(
+    spark: SparkSession, folder: str, name: str = "report_sizes", text: str = REPORT_SIZES_SQL
+) -> DataFrame:
+    """Run a user's query and export its result as ``<name>_result.csv``.
+
+    The query sees ``positions``, ``equity_prices`` and ``bond_prices``, and each
+    fund's positions under the fund's own name.  An earlier export of the name is
+    replaced.  Returns the file read back.
+    """
+    positions = context.holdings(spark, folder)
+    views = {name: read_table(spark, folder, name) for name in ("equity_prices", "bond_prices")} | {"positions": positions}
+    # Only funds that the text names need a view.
+    named = positions.select("source").distinct().filter(F.contains(F.lit(text.lower()), F.lower("source")))
+    for row in named.collect():
+        if row["source"].lower() not in views:
+            quoted = row["source"].replace("`", "``")
+            positions.filter(F.col("source") == row["source"]).createOrReplaceTempView(f"`{quoted}`")
+    for view, rows in views.items():
+        rows.createOrReplaceTempView(view)
+    result = run_report(spark, text)
+    path = f"{work_dir(spark, 'sql_reports', folder)}/{name}_result.csv"
+    write_csv(result, path)
+    return read_csv(spark, path, result.schema)
 
 
 def sql_report(spark: SparkSession, folder: str, sql_text: str = DEFAULT_REPORT) -> DataFrame:

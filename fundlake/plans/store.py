@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundlake.functions.naming import DEFAULT_DATE_SHAPES, DateShapes
 from fundlake.operators.performance import best_funds, fund_month_totals, rate_of_return
 from fundlake.operators.prices import daily_prices, month_open_prices
 from fundlake.operators.reconcile import reconcile_prices
@@ -19,6 +20,7 @@ from fundlake.plans.landing import file_manifest
 from fundlake.schema import POSITION_COLUMNS, POSITIONS_SCHEMA
 from fundlake.session import ensure_checkpoint_dir, work_dir
 from fundlake.sources import store
+from fundlake.sources.landing import read_landing_folder
 from fundlake.sources.refresh import (
     PROGRESS_SCHEMA,
     merge_report_months,
@@ -26,6 +28,7 @@ from fundlake.sources.refresh import (
     resumable_refresh,
     touched_report_months,
 )
+from fundlake.sources.reports import parse_reports
 from fundlake.sources.tables import read_table
 
 
@@ -124,6 +127,23 @@ def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_positions(spark, path)
 
 
+def load_report_folder(
+    spark: SparkSession, reports: str, table: str, date_shapes: DateShapes = DEFAULT_DATE_SHAPES
+) -> DataFrame:
+    """Load the CSV reports of a real folder into the positions table at ``table``.
+
+    Every fund seen in the folder is replaced and all others stay; a missing
+    table is created.  ``date_shapes`` says how dates are written in file names.
+    Returns the files that were rejected, with the reason.
+    """
+    if not store.table_exists(spark, table):
+        store.create_positions_table(spark, table)
+    files, lines = read_landing_folder(spark, reports)
+    parse = parse_reports(files, lines, reports.rstrip("/").rsplit("/", 1)[-1], date_shapes).materialized()
+    refresh_funds(spark, parse, table)
+    return parse.rejected_files()
+
+
 RUN_SCHEMA = "run_key string, state string, step bigint"
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.functions.naming import date_from_name, fund_from_name, fund_text, is_csv_name
+from fundlake.functions.naming import DEFAULT_DATE_SHAPES, DateShapes, date_from_name, fund_from_name, fund_text, is_csv_name
 
 LANDING_FOLDER = "in"
 
@@ -34,19 +34,21 @@ def discover_files(report_files: DataFrame, landing_folder: str = LANDING_FOLDER
     return report_files.filter((F.col("folder") == landing_folder) & is_csv_name("file_name"))
 
 
-def file_manifest(report_files: DataFrame, landing_folder: str = LANDING_FOLDER) -> DataFrame:
+def file_manifest(
+    report_files: DataFrame, landing_folder: str = LANDING_FOLDER, date_shapes: DateShapes = DEFAULT_DATE_SHAPES
+) -> DataFrame:
     """One row per discovered file with its fund, report date and admission status.
 
     ``status`` is ``no_date`` when no date can be read from the name, else
     ``no_fund`` when no fund can, else ``ok``.  ``repeated`` flags an admitted
     file whose fund and date another admitted file also carries, such as a
-    re-sent correction.
+    re-sent correction.  ``date_shapes`` says how dates are written in names.
     """
     found = discover_files(report_files, landing_folder).select(
         "file_id",
         "file_name",
         fund_from_name("file_name").alias("source"),
-        date_from_name("file_name").alias("data_date"),
+        date_from_name("file_name", date_shapes).alias("data_date"),
         "arrived_at",
     )
     status = (
@@ -69,9 +71,11 @@ def file_manifest(report_files: DataFrame, landing_folder: str = LANDING_FOLDER)
     )
 
 
-def admitted_files(report_files: DataFrame, landing_folder: str = LANDING_FOLDER) -> DataFrame:
+def admitted_files(
+    report_files: DataFrame, landing_folder: str = LANDING_FOLDER, date_shapes: DateShapes = DEFAULT_DATE_SHAPES
+) -> DataFrame:
     """Manifest rows with status ``ok``: the files the load will read."""
-    return file_manifest(report_files, landing_folder).filter(F.col("status") == STATUS_OK)
+    return file_manifest(report_files, landing_folder, date_shapes).filter(F.col("status") == STATUS_OK)
 
 
 def duplicate_report_files(report_files: DataFrame, landing_folder: str = LANDING_FOLDER) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.csvtext import is_decimal, parse_fields, strip_carriage_return
-from fundlake.functions.naming import snake_case
+from fundlake.functions.naming import DEFAULT_DATE_SHAPES, DateShapes, snake_case
 from fundlake.schema import (
     NUMERIC_REPORT_COLUMNS,
     POSITION_COLUMNS,
@@ -60,8 +60,14 @@ class ReportParse:
     data_lines: DataFrame
 
     @classmethod
-    def build(cls, report_files: DataFrame, report_lines: DataFrame, landing_folder: str = LANDING_FOLDER) -> "ReportParse":
-        ok = admitted_files(report_files, landing_folder).select("file_id", "file_name", "source", "data_date", "arrived_at")
+    def build(
+        cls,
+        report_files: DataFrame,
+        report_lines: DataFrame,
+        landing_folder: str = LANDING_FOLDER,
+        date_shapes: DateShapes = DEFAULT_DATE_SHAPES,
+    ) -> "ReportParse":
+        ok = admitted_files(report_files, landing_folder, date_shapes).select("file_id", "file_name", "source", "data_date", "arrived_at")
         lines = (
             report_lines.join(ok.select("file_id"), "file_id", "left_semi")
             .select("file_id", "line_no", "line", strip_carriage_return(F.col("line")).alias("text"))
@@ -210,9 +216,14 @@ class ReportParse:
         )
 
 
-def parse_reports(report_files: DataFrame, report_lines: DataFrame, landing_folder: str = LANDING_FOLDER) -> ReportParse:
+def parse_reports(
+    report_files: DataFrame,
+    report_lines: DataFrame,
+    landing_folder: str = LANDING_FOLDER,
+    date_shapes: DateShapes = DEFAULT_DATE_SHAPES,
+) -> ReportParse:
     """Parse a landing area; see :class:`ReportParse` for its outputs."""
-    return ReportParse.build(report_files, report_lines, landing_folder)
+    return ReportParse.build(report_files, report_lines, landing_folder, date_shapes)
 
 
 def market_value_check(positions: DataFrame, rel_tol: float = 1e-9) -> DataFrame:

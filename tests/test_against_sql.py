@@ -66,11 +66,16 @@ CASES = {
     "report_date_check": (holdings.report_date_check, holdings.REPORT_DATE_CHECK_SQL),
     "unknown_asset_classes": (holdings.unknown_asset_classes, holdings.UNKNOWN_ASSET_CLASSES_SQL),
     "cross_fund_price_dispersion": (holdings.cross_fund_price_dispersion, holdings.CROSS_FUND_PRICE_DISPERSION_SQL),
+    "bond_price_per_100_check": (holdings.bond_price_per_100_check, holdings.BOND_PRICE_PER_100_CHECK_SQL),
+    "price_break_by_source_of_price": (
+        reconciliation.price_break_by_source_of_price, reconciliation.PRICE_BREAK_BY_SOURCE_OF_PRICE_SQL
+    ),
     "fund_concentration": (holdings.fund_concentration, holdings.FUND_CONCENTRATION_SQL),
     "fund_nav_history": (holdings.fund_nav_history, holdings.FUND_NAV_HISTORY_SQL),
 }
 
-ORDERED = {"price_reconciliation", "price_reconciliation_one_fund", "best_fund", "best_fund_all_months"}
+# Reports whose rows are in an order without ties.
+ORDERED = {"best_fund", "best_fund_all_months"}
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
@@ -80,9 +85,7 @@ def test_job_matches_sql(spark, name, folder_name):
     folder = table_folder(folder_name)
     result = job(spark, folder)
     expected = duck(folder).execute(sql)
-    # Ordered reports are compared as multisets too: rows equal in the sort
-    # keys may come in any order, and the order itself is checked separately.
-    assert_same_rows(result, expected)
+    assert_same_rows(result, expected, ordered=name in ORDERED)
 
 
 def test_report_preview_is_the_head_of_the_ordered_report(spark):

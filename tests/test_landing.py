@@ -16,42 +16,50 @@ from .conftest import table_folder
 def _sorted(rows):
     return sorted((tuple(r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
 
-# Made-up file names in the shapes funds use, with the fund and date each must give.
-NAMES = [
-    ("Pinebrook.30-06-2023 breakdown.csv", "pinebrook", dt.date(2023, 6, 30)),
-    ("Corvale.30_04_2023.csv", "corvale", dt.date(2023, 4, 30)),
-    ("Fund Greystone.30-09-2022 - details.csv", "fund_greystone", dt.date(2022, 9, 30)),
-    ("Marden.04_30_2023.csv", "marden", dt.date(2023, 4, 30)),
-    ("mend-report Hollowell.30_04_2023.csv", "mend_report_hollowell", dt.date(2023, 4, 30)),
-    ("Report-of-Tavish.02-28-2023.csv", "report_of_tavish", dt.date(2023, 2, 28)),
-    ("rpt-Lumora.2023-03-31.csv", "rpt_lumora", dt.date(2023, 3, 31)),
-    ("QX_monthly_Heldmark.20220930.csv", "qx_monthly_heldmark", dt.date(2022, 9, 30)),
-    ("NoDateFile.csv", "no_date_file", None),
-    ("InvalidDate.99-99-9999.csv", "invalid_date", None),
-    ("Alpha.05-06-2024.csv", "alpha", dt.date(2024, 5, 6)),
-    ("Alpha.29_02_2024.CSV", "alpha", dt.date(2024, 2, 29)),
-    ("Alpha.29_02_2023.csv", "alpha", None),
-    ("Alpha.31012024.csv", "alpha", None),
-    ("Alpha.20240131 v2024-02-05.csv", "alpha", dt.date(2024, 2, 5)),
-    ("Alpha.2024-13-01 20240131.csv", "alpha", dt.date(2024, 1, 31)),
-    ("Alpha.99-99-2024 01-31-2024.csv", "alpha", None),
-    ("A+B  Fund2Go.20240131.csv", "ab_fund2_go", dt.date(2024, 1, 31)),
-    ("Portfolio QuenLow.31-01-2023 - full.csv", "portfolio_quen_low", dt.date(2023, 1, 31)),
-    (".20240131.csv", None, dt.date(2024, 1, 31)),
-    ("Fund Name.20240131.csv", "fund_name", dt.date(2024, 1, 31)),
-    ("+++.20240131.csv", None, dt.date(2024, 1, 31)),
-    ("nodot", None, None),
+# The date shapes and, for each, whether month or day comes first if both are possible.
+WRITTEN = ("%Y-%m-%d", "%m-%d-%Y", "%d-%m-%Y", "%m_%d_%Y", "%d_%m_%Y", "%Y%m%d")
+
+# Made-up fund texts, one for each rule of snake case.
+FUND_TEXTS = {
+    "Osprey": "osprey",
+    "north sea income": "north_sea_income",
+    "Tidal-Wave": "tidal_wave",
+    "BlueKite": "blue_kite",
+    "R&D Ventures": "rd_ventures",
+    "series7Growth": "series7_growth",
+    "Été  Capital": "été_capital",
+    "!?": None,
+}
+
+
+def dated_names():
+    """File names of every fund text with every date shape, and what they must give."""
+    days = (dt.date(2021, 11, 30), dt.date(2024, 2, 29), dt.date(2022, 5, 17))
+    for number, (text, fund) in enumerate(FUND_TEXTS.items()):
+        for shape in WRITTEN:
+            day = days[number % len(days)]
+            yield f"{text}.{day.strftime(shape)}{' rev 2' * (number % 2)}.csv", fund, day
+
+
+# One made-up name for each remaining rule.
+SPECIAL_NAMES = [
+    ("Osprey.04-07-2022.csv", "osprey", dt.date(2022, 4, 7)),  # month first where both orders are dates
+    ("Osprey.2023-02-30.csv", "osprey", None),  # no such day
+    ("Osprey.2023-02-30 20230228.csv", "osprey", dt.date(2023, 2, 28)),  # a valid date of a later shape counts
+    ("Osprey.20230228 2023-03-31.csv", "osprey", dt.date(2023, 3, 31)),  # shapes in order, not places
+    ("Osprey.csv", "osprey", None),
+    ("20230228", None, dt.date(2023, 2, 28)),  # nothing before a dot
 ]
 
 
 def test_fund_and_date_from_names(spark):
-    df = spark.createDataFrame([(n,) for n, _, _ in NAMES], "file_name string")
+    names = [*dated_names(), *SPECIAL_NAMES]
+    df = spark.createDataFrame([(n,) for n, _, _ in names], "file_name string")
     got = df.select("file_name", fund_from_name("file_name").alias("f"), date_from_name("file_name").alias("d"))
     result = {r["file_name"]: (r["f"], r["d"]) for r in got.collect()}
-    for name, fund, date in NAMES:
+    for name, fund, date in names:
         assert result[name] == (fund, date), name
-        assert plain_parse.fund(name) == fund
-        assert plain_parse.date(name) == date
+        assert (plain_parse.fund(name), plain_parse.date(name)) == (fund, date), name
 
 
 def test_snake_case_headers(spark):

@@ -6,7 +6,9 @@ from __future__ import annotations
 import os
 
 from fundlake.sources.landing import file_manifest, read_landing_folder
+from fundlake.plans.store import load_report_folder
 from fundlake.sources.reports import parse_reports
+from fundlake.sources.store import read_positions
 
 # Made-up fund reports for the test; names and numbers are invented.
 GOOD = (
@@ -50,3 +52,24 @@ def test_real_folder_round_trip(spark, tmp_path):
     ]
     rejects = [(r["source"], r["reason"], r["n_bad_lines"]) for r in parse.rejected_files().collect()]
     assert rejects == [("fund_three", "bad_lines", 1)]
+
+
+def test_folder_load_with_own_date_shape(spark, tmp_path):
+    """A caller's date shape finds the first of two dates; other funds stay."""
+    root, table = str(tmp_path / "reports"), str(tmp_path / "positions")
+    _write(f"{root}/Kelp.20240131 sent 2024-02-05.csv", GOOD)
+    _write(f"{root}/Reed.20240131.csv", BAD)
+    rejected = load_report_folder(spark, root, table, date_shapes=[(r"\.(\d{8})", ["yyyyMMdd"])])
+    assert [(r["source"], r["reason"]) for r in rejected.collect()] == [("reed", "bad_lines")]
+    _write(f"{root}/Kelp.20240131 sent 2024-02-05.csv", REORDERED)
+    os.rename(f"{root}/Reed.20240131.csv", f"{root}/Moss.20240229.csv")
+    _write(f"{root}/Moss.20240229.csv", GOOD)
+    load_report_folder(spark, root, table, date_shapes=[(r"\.(\d{8})", ["yyyyMMdd"])])
+    rows = {(r["source"], str(r["data_date"]), r["symbol"]) for r in read_positions(spark, table).collect()}
+    assert rows == {("kelp", "2024-01-31", "BBB"), *(("moss", "2024-02-29", s) for s in ("AAA", "USDCURR", "XS0000000009"))}
+
+
+def test_number_before_a_second_carriage_return_is_bad(spark, tmp_path):
+    _write(f"{tmp_path}/in/Kelp.20240131.csv", GOOD.replace("2,1.25,21\r\n", "2,1.25,21\r\r\n"))
+    parse = parse_reports(*read_landing_folder(spark, f"{tmp_path}/in"))
+    assert [r["n_bad_lines"] for r in parse.rejected_files().collect()] == [1]

@@ -32,3 +32,16 @@ def test_non_queries_are_refused(spark, statement):
     with pytest.raises(Exception):
         sql.run_report(spark, statement)
     assert spark.catalog.tableExists("positions")
+
+
+def test_export_runs_any_query_and_replaces_the_earlier_file(spark):
+    folder = table_folder("sf0.001")
+    sizes = sql.sql_report_export(spark, folder)
+    assert sum(r["n_rows"] for r in sizes.collect()) == spark.read.parquet(f"{folder}/holdings.parquet").count()
+    fund = sizes.first()["source"]
+    text = f"SELECT symbol, price, ' a \"b\", ' AS note FROM `{fund}` ORDER BY price, symbol"
+    for query in (text, text + " LIMIT 3"):
+        exported = sql.sql_report_export(spark, folder, "own", query).collect()
+        assert exported == spark.sql(query).collect()
+    with pytest.raises(Exception):
+        sql.sql_report_export(spark, folder, "own", "DROP VIEW positions")
