@@ -14,7 +14,9 @@ never turns into all of its pairs:
    rest of the bucket, so no link between components is lost.
 
 Which shingles count as common only changes how much is compared, never the
-result: each candidate is verified on the whole shingle sets of both texts.
+result.  A candidate is first ruled out on small sketches of both shingle sets,
+which bound from below how many shingles the sets do not share; the others are
+verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ from fundlake.llm.words import mix, shingles, words_of
 
 COUNTED_AT_ONCE = 4_000_000
 SIGNATURE = (
-    "doc_id bigint, text_hash bigint, n_shingles bigint, set_a bigint, set_b bigint,"
-    " prefix_a bigint, prefix_b bigint, prefix array<bigint>"
+    "doc_id bigint, text string, n_shingles bigint, set_a bigint, set_b bigint,"
+    " prefix_a bigint, prefix_b bigint, prefix array<bigint>, sketch binary"
 )
 
 
@@ -44,6 +46,25 @@ def _shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles(words.hash[own], k))
 
 
+def _sketch(own: np.ndarray) -> bytes:
+    """For each remainder of the shingles, whether an odd number of them has it."""
+    width = 1 << max(6, (2 * len(own)).bit_length())
+    seen = np.bincount((own & np.uint64(width - 1)).view(np.int64), minlength=width)
+    return np.packbits(seen.astype(np.uint8) & 1).tobytes()
+
+
+def _least_difference(x: bytes, y: bytes) -> int:
+    """A lower bound for the number of shingles that only one of two sets holds."""
+    if len(x) > len(y):
+        x, y = y, x
+    wide, narrow = int.from_bytes(y), int.from_bytes(x)
+    bits = 8 * len(y)
+    while bits > 8 * len(x):
+        bits //= 2
+        wide = (wide >> bits) ^ (wide & ((1 << bits) - 1))
+    return (wide ^ narrow).bit_count()
+
+
 def _common_shingles(docs: DataFrame, k: int, share: float) -> tuple[np.ndarray, np.ndarray]:
     """Shingles found in at least about ``share`` of all documents, and a coarse rank.
 
@@ -93,28 +114,44 @@ def _signatures(docs: DataFrame, k: int, percent: int, common: tuple[np.ndarray,
             return np.concatenate([own[~often], own[often][np.argsort(rank[at[often]], kind="stable")]])
 
         for batch in batches:
-            numbers, prefixes = [], []
-            for own in _shingle_sets(batch.column(2), k):
+            numbers, prefixes, sketches = [], [], []
+            for own in _shingle_sets(batch.column(1), k):
                 n = len(own)
                 prefix = ordered(own)[: n - -(-percent * n // 100) + 1] if n else own
                 prefixes.append(prefix.view(np.int64))
+                sketches.append(_sketch(own))
                 numbers.append([n, *(mix(x, salt).sum(dtype=np.uint64) for x in (own, prefix) for salt in (3, 4))])
             numbers = np.array(numbers, np.uint64).reshape(-1, 5).view(np.int64)
             ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             flat = np.concatenate(prefixes) if prefixes else np.empty(0, np.int64)
             yield pa.record_batch(
-                [batch.column(0), batch.column(1), *(pa.array(c) for c in numbers.T), pa.ListArray.from_arrays(ends, flat)],
-                names=["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "prefix_a", "prefix_b", "prefix"],
+                [
+                    batch.column(0), batch.column(1), *(pa.array(c) for c in numbers.T),
+                    pa.ListArray.from_arrays(ends, flat), pa.array(sketches, pa.binary()),
+                ],
+                names=["doc_id", "text", "n_shingles", "set_a", "set_b", "prefix_a", "prefix_b", "prefix", "sketch"],
             )
 
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(sign, SIGNATURE).withColumn("node", F.monotonically_increasing_id())
+    return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURE).withColumn("node", F.monotonically_increasing_id())
+
 
+def _verified(pairs: DataFrame, signed: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose texts are similar enough."""
 
-def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar enough."""
+    def of_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(nodes.select(*(F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in nodes.columns)), side)
+        return pairs
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def may_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [
+                (100 + percent) * _least_difference(x, y) <= (100 - percent) * size
+                for size, x, y in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))
+            ]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [
                 100 * (both := len(np.intersect1d(x, y, assume_unique=True))) >= percent * (len(x) + len(y) - both)
@@ -122,12 +159,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataF
             ]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return (
-        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(check, "a bigint, b bigint")
+    sketched = of_both(pairs, signed.select("node", "n_shingles", "sketch"))
+    sketched = sketched.select("a", "b", F.expr("n_shingles_a + n_shingles_b"), "sketch_a", "sketch_b")
+    close = scratch.keep(sketched.mapInArrow(may_pass, "a bigint, b bigint"))
+    needed = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = scratch.keep(signed.select("node", "text").join(needed, "node", "left_semi"))
+    links = scratch.keep(
+        of_both(close, texts).select("a", "b", "text_a", "text_b").mapInArrow(passes, "a bigint, b bigint")
     )
+    scratch.drop(texts)
+    scratch.drop(close)
+    return links
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common_share: float = 1 / 2000) -> DataFrame:
@@ -149,18 +191,20 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common
 
     # Equal sets are one node, equal prefixes and sizes one group of nodes.
     sets = signed.filter("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
-        F.min(F.struct("node", "doc_id", "text_hash", "prefix_a", "prefix_b")).alias("first")
+        F.min(F.struct("node", "prefix_a", "prefix_b")).alias("first")
     ).select("n_shingles", "set_a", "set_b", "first.*")
     sets = scratch.keep(sets)
     groups = sets.groupBy("n_shingles", "prefix_a", "prefix_b").agg(
-        F.min("node").alias("head"), F.count("*").alias("members")
+        F.min("node").alias("head")
     )
     members = scratch.keep(
-        sets.join(groups, ["n_shingles", "prefix_a", "prefix_b"]).select("node", "head", "members", "doc_id", "text_hash")
+        sets.join(groups, ["n_shingles", "prefix_a", "prefix_b"]).select("node", "head")
     )
     heads = members.filter("node = head").select("node")
+    # Each prefix shingle with its place and the few before it.
+    placed = "transform(prefix, (s, i) -> struct(i as at, s as shingle, slice(prefix, greatest(i - 3, 1), least(i, 4)) as before))"
     postings = signed.join(heads, "node", "left_semi").select(
-        F.col("node").alias("head"), F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("at", "shingle")
+        F.col("node").alias("head"), F.col("n_shingles").alias("size"), F.inline(F.expr(placed))
     )
     postings = scratch.keep(postings)
     leaders = postings.groupBy("shingle").agg(
@@ -172,18 +216,11 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common
     def may_link(at: str, size: str, other_at: str, other_size: str) -> str:
         return f"least({size} - {at}, {other_size} - {other_at}) * {100 + percent} >= {percent} * ({size} + {other_size})"
 
-    met = buckets.select("head").distinct().withColumn("met", F.lit(True))
-    wanted = members.join(met, "head", "left").filter("met or members > 1").select("node", "doc_id", "text_hash")
-    texts = docs.withColumn("text_hash", F.xxhash64("text")).alias("d").join(
-        wanted.alias("w"), F.expr("d.text_hash = w.text_hash and d.doc_id <=> w.doc_id")
-    ).select("w.node", "d.text")
-    texts = scratch.keep(texts)
-
     starred = buckets.filter("head <> leader.head").filter(may_link("at", "size", "leader.at", "leader.size"))
     starred = starred.select(F.col("leader.head").alias("a"), "head").distinct()
     pairs = starred.join(members.select("head", F.col("node").alias("b")), "head").select("a", "b")
     inside = members.filter("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b"))
-    links = scratch.keep(_verified(pairs.unionByName(inside), texts, words, percent))
+    links = _verified(pairs.unionByName(inside), signed, words, percent, scratch)
 
     # What the leaders left apart: groups outside their leader's component against the whole bucket.
     labels = connected_components(links, scratch)
@@ -194,11 +231,12 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common
     known = buckets.join(spans, "head").join(
         spans.select(F.col("head").alias("lead"), F.col("low").alias("lead_low"), F.col("high").alias("lead_high")),
         F.col("leader.head") == F.col("lead"),
-    ).select("shingle", "head", "at", "size", "low", "high", "lead_low", "lead_high")
+    ).select("shingle", "head", "at", "before", "size", "low", "high", "lead_low", "lead_high")
     known = scratch.keep(known)
     apart = known.filter("low <> lead_low or high <> lead_high or low <> high")
+    # Groups that share one of the shingles just before this one have met there already.
     meeting = apart.alias("x").join(known.alias("y"), F.expr(
-        "x.shingle = y.shingle and x.head <> y.head and (x.low <> y.low or x.high <> y.high or x.low <> x.high) and "
+        "x.shingle = y.shingle and x.head <> y.head and not arrays_overlap(x.before, y.before) and (x.low <> y.low or x.high <> y.high or x.low <> x.high) and "
         + may_link("x.at", "x.size", "y.at", "y.size")
     )).select(F.least("x.head", "y.head").alias("g"), F.greatest("x.head", "y.head").alias("h")).distinct()
     mixed = spans.filter("low <> high").select(F.col("head").alias("g"), F.col("head").alias("h"))
@@ -206,7 +244,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common
     right = labelled.select(F.col("head").alias("h"), F.col("node").alias("b"), F.col("label").alias("label_b"))
     rest = meeting.unionByName(mixed).join(left, "g").join(right, "h").filter("label_a <> label_b").select("a", "b")
     rest = scratch.keep(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.unionByName(_verified(rest, texts, words, percent))
+    links = links.unionByName(_verified(rest, signed, words, percent, scratch))
 
     # Back to rows: over equal sets to every document.
     labels = connected_components(links, scratch)
