@@ -34,7 +34,7 @@ from fundlake.llm.words import mix, shingles, words_of
 
 COUNTED_AT_ONCE = 4_000_000
 SIGNATURE = (
-    "doc_id bigint, text string, n_shingles bigint, set_a bigint, set_b bigint,"
+    "doc_id bigint, text_hash bigint, n_shingles bigint, set_a bigint, set_b bigint,"
     " prefix_a bigint, prefix_b bigint, prefix array<bigint>, sketch binary"
 )
 
@@ -115,7 +115,7 @@ def _signatures(docs: DataFrame, k: int, percent: int, common: tuple[np.ndarray,
 
         for batch in batches:
             numbers, prefixes, sketches = [], [], []
-            for own in _shingle_sets(batch.column(1), k):
+            for own in _shingle_sets(batch.column(2), k):
                 n = len(own)
                 prefix = ordered(own)[: n - -(-percent * n // 100) + 1] if n else own
                 prefixes.append(prefix.view(np.int64))
@@ -129,13 +129,15 @@ def _signatures(docs: DataFrame, k: int, percent: int, common: tuple[np.ndarray,
                     batch.column(0), batch.column(1), *(pa.array(c) for c in numbers.T),
                     pa.ListArray.from_arrays(ends, flat), pa.array(sketches, pa.binary()),
                 ],
-                names=["doc_id", "text", "n_shingles", "set_a", "set_b", "prefix_a", "prefix_b", "prefix", "sketch"],
+                names=["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "prefix_a", "prefix_b", "prefix", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURE).withColumn("node", F.monotonically_increasing_id())
+    return docs.select("doc_id", "text_hash", "text").mapInArrow(sign, SIGNATURE).withColumn("node", F.monotonically_increasing_id())
 
 
-def _verified(pairs: DataFrame, signed: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
+def _verified(
+    pairs: DataFrame, signed: DataFrame, docs: DataFrame, k: int, percent: int, scratch: Scratch
+) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose texts are similar enough."""
 
     def of_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -162,8 +164,12 @@ def _verified(pairs: DataFrame, signed: DataFrame, k: int, percent: int, scratch
     sketched = of_both(pairs, signed.select("node", "n_shingles", "sketch"))
     sketched = sketched.select("a", "b", F.expr("n_shingles_a + n_shingles_b"), "sketch_a", "sketch_b")
     close = scratch.keep(sketched.mapInArrow(may_pass, "a bigint, b bigint"))
-    needed = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = scratch.keep(signed.select("node", "text").join(needed, "node", "left_semi"))
+    # Written first, so that Spark knows its size when it plans the join with the texts.
+    ends = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = scratch.keep(signed.select("node", "doc_id", "text_hash").join(ends, "node", "left_semi"))
+    texts = scratch.keep(docs.alias("d").join(
+        needed.alias("n"), F.expr("d.text_hash = n.text_hash and d.doc_id <=> n.doc_id")
+    ).select("n.node", "d.text"))
     links = scratch.keep(
         of_both(close, texts).select("a", "b", "text_a", "text_b").mapInArrow(passes, "a bigint, b bigint")
     )
@@ -186,7 +192,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common
     a ``doc_id`` take part; their component is null if no member has one.
     """
     scratch = Scratch(docs.sparkSession, "similar-documents")
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = scratch.keep(_signatures(docs, words, percent, _common_shingles(docs, words, common_share)))
 
     # Equal sets are one node, equal prefixes and sizes one group of nodes.
@@ -201,15 +207,17 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common
         sets.join(groups, ["n_shingles", "prefix_a", "prefix_b"]).select("node", "head")
     )
     heads = members.filter("node = head").select("node")
-    # Each prefix shingle with its place and the few before it.
-    placed = "transform(prefix, (s, i) -> struct(i as at, s as shingle, slice(prefix, greatest(i - 3, 1), least(i, 4)) as before))"
-    postings = signed.join(heads, "node", "left_semi").select(
-        F.col("node").alias("head"), F.col("n_shingles").alias("size"), F.inline(F.expr(placed))
+    prefixes = scratch.keep(
+        signed.join(heads, "node", "left_semi").select(F.col("node").alias("head"), F.col("n_shingles").alias("size"), "prefix")
     )
-    postings = scratch.keep(postings)
-    leaders = postings.groupBy("shingle").agg(
-        F.min(F.struct("at", "head", "size")).alias("leader"), F.count("*").alias("groups")
-    ).filter("groups > 1").select("shingle", "leader")
+    # Most prefix shingles are in one group only and lead nowhere.
+    repeated = scratch.keep(
+        prefixes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().filter("count > 1").select("shingle")
+    )
+    postings = scratch.keep(
+        prefixes.select("head", "size", F.posexplode("prefix").alias("at", "shingle")).join(repeated, "shingle", "left_semi")
+    )
+    leaders = postings.groupBy("shingle").agg(F.min(F.struct("at", "head", "size")).alias("leader"))
     buckets = scratch.keep(postings.join(leaders, "shingle"))
     scratch.drop(postings)
 
@@ -220,7 +228,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common
     starred = starred.select(F.col("leader.head").alias("a"), "head").distinct()
     pairs = starred.join(members.select("head", F.col("node").alias("b")), "head").select("a", "b")
     inside = members.filter("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b"))
-    links = _verified(pairs.unionByName(inside), signed, words, percent, scratch)
+    links = _verified(pairs.unionByName(inside), signed, docs, words, percent, scratch)
 
     # What the leaders left apart: groups outside their leader's component against the whole bucket.
     labels = connected_components(links, scratch)
@@ -228,7 +236,11 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common
     labelled = scratch.keep(labelled)
     spans = labelled.groupBy("head").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     spans = scratch.keep(spans)
-    known = buckets.join(spans, "head").join(
+    # With each shingle go the few before it in its prefix.
+    before = F.expr("slice(prefix, greatest(at - 3, 1), least(at, 4))").alias("before")
+    known = buckets.join(spans.join(prefixes.select("head", "prefix"), "head"), "head").select(
+        *buckets.columns, "low", "high", before
+    ).join(
         spans.select(F.col("head").alias("lead"), F.col("low").alias("lead_low"), F.col("high").alias("lead_high")),
         F.col("leader.head") == F.col("lead"),
     ).select("shingle", "head", "at", "before", "size", "low", "high", "lead_low", "lead_high")
@@ -244,7 +256,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, common
     right = labelled.select(F.col("head").alias("h"), F.col("node").alias("b"), F.col("label").alias("label_b"))
     rest = meeting.unionByName(mixed).join(left, "g").join(right, "h").filter("label_a <> label_b").select("a", "b")
     rest = scratch.keep(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.unionByName(_verified(rest, signed, words, percent, scratch))
+    links = links.unionByName(_verified(rest, signed, docs, words, percent, scratch))
 
     # Back to rows: over equal sets to every document.
     labels = connected_components(links, scratch)
