@@ -1,17 +1,19 @@
 """Removal of long passages that repeat across documents.
 
-A paragraph is a sliding window of ``window`` shingles of five words, so that a
-passage is found wherever it was pasted, also in the middle of a line.  The
-MinHash of a window is its smallest shingle; neighbouring windows mostly share
-it, which leaves about two places in ``window`` to index.  Each place gives two
-bands: the shingle with the words after it and with the words before it.  Any
-passage copied word for word and longer than a window has a band in common with
-its copy, and edited ones have several chances.
+Passages are found wherever they were pasted, also in the middle of a line.  The
+MinHash of a window of neighbouring runs of words is its smallest run; it is the
+window's band.  Runs and windows are so short that half of ``least_words``
+unchanged words always hold a whole window.  A passage that is 0.8 similar to
+its copy has such a stretch, however its words were changed, so each pair of
+similar passages has a band in common.
 
 Documents that collide in a band are compared with the first document that
 holds it, on their exact shingles: stretches of at least ``least_words`` words
-whose Jaccard similarity with that document's text is high enough are removed,
-and the first document keeps its copy.
+whose Jaccard similarity with that document's text is high enough are repeats.
+That document may hold only a part of what two later ones share.  So those that
+it leaves with other words near the band meet again over the band together with
+each shingle that the first document lacks, until no two are left.  Repeats of
+repeats are joined into components, and the first document keeps its copy.
 """
 
 from __future__ import annotations
@@ -23,34 +25,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.llm.components import connected_components
 from fundlake.llm.storage import Scratch
 from fundlake.llm.words import mix, shingles, words_of
 
 SHINGLE = 5
 
 
-def _bands(hashes: np.ndarray, window: int, context: int) -> np.ndarray:
-    """The banded MinHash values of all windows of a text's words."""
-    own = shingles(hashes, SHINGLE)
-    if len(hashes) < SHINGLE + context:
-        return own[:0]
-    if len(own) > window:
-        lowest = np.lib.stride_tricks.sliding_window_view(own, window).argmin(axis=1) + np.arange(len(own) - window + 1)
-        at = np.unique(lowest)
-    else:
-        at = np.array([own.argmin()])
-    longer = shingles(hashes, SHINGLE + context)
-    after, before = at[at < len(longer)], at[at >= context] - context
-    return np.unique(np.concatenate([mix(longer[after], 5), mix(longer[before], 6)]))
+def _bands(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The banded MinHash values of all windows of a text's words, and the word where each starts."""
+    run = _run_length(least_words)
+    window = max(1, least_words // 2 - run + 1)
+    if len(hashes) < max(least_words, run + window - 1):
+        return hashes[:0], np.empty(0, np.int64)
+    runs = shingles(hashes, run)
+    lowest = np.lib.stride_tricks.sliding_window_view(runs, window).argmin(axis=1) + np.arange(len(runs) - window + 1)
+    bands, first = np.unique(runs[at := np.unique(lowest)], return_index=True)
+    return bands, at[first]
 
 
-def _repeated(words: np.ndarray, other: np.ndarray, least_words: int, similarity: float) -> list[tuple[int, int]]:
-    """Stretches ``(first word, after the last)`` of one text that the other holds too."""
+def _run_length(least_words: int) -> int:
+    return max(SHINGLE, least_words * 3 // 10)
+
+
+def _shared(words: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which shingles of one text the other holds too, and the word where they start there."""
     own = shingles(words, SHINGLE)
-    if len(words) < least_words or len(other) < SHINGLE:
-        return []
-    there = np.unique(shingles(other, SHINGLE))
-    shared = there[np.minimum(np.searchsorted(there, own), len(there) - 1)] == own
+    there, first = np.unique(shingles(other, SHINGLE), return_index=True)
+    place = np.minimum(np.searchsorted(there, own), len(there) - 1)
+    return there[place] == own, first[place]
+
+
+def _repeated(shared: np.ndarray, least_words: int, similarity: float) -> list[tuple[int, int]]:
+    """Stretches ``(first word, after the last)`` of a text that another holds too."""
     if not shared.any():
         return []
     # Runs of shared shingles; a changed word breaks five of them, so short breaks do not end a stretch.
@@ -77,50 +84,109 @@ def _repeated(words: np.ndarray, other: np.ndarray, least_words: int, similarity
     return found
 
 
-def repeated_passages(
-    docs: DataFrame, scratch: Scratch, least_words: int = 50, similarity: float = 0.8, window: int = 32, context: int = 12
-) -> DataFrame:
+def _further_bands(
+    words: np.ndarray, other: np.ndarray, shared: np.ndarray, found: list[tuple[int, int]], source: int, least_words: int
+) -> np.ndarray:
+    """Each common band of two texts with each shingle near it that the other text lacks.
+
+    Where the band is in a repeated stretch, only the stretch counts as near.  The
+    lowest bit is set for bands outside of such stretches, which look for a source.
+    """
+    (bands, at), (known, _) = _bands(words, least_words), _bands(other, least_words)
+    common = np.isin(bands, known, assume_unique=True)
+    bands, at, missing = bands[common], at[common], np.flatnonzero(~shared)
+    run = _run_length(least_words)
+    low, high, seeking = at + run - least_words, at + least_words - SHINGLE, np.ones(len(at), np.uint64)
+    for first, last in found:
+        inside = (at >= first) & (at + run <= last)
+        seeking[inside] = 0
+        low[inside], high[inside] = np.maximum(low[inside], first), np.minimum(high[inside], last - SHINGLE)
+    begin, end = np.searchsorted(missing, low), np.searchsorted(missing, high, "right")
+    size = np.maximum(end - begin, 0)
+    near = missing[np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)]
+    keys = np.repeat(mix(bands, 5), size) + mix(shingles(words, SHINGLE)[near], 6)
+    keys = mix(keys ^ mix(np.array([source], np.uint64), 7), 8)
+    return np.unique(keys & ~np.uint64(1) | np.repeat(seeking, size))
+
+
+def repeated_passages(docs: DataFrame, scratch: Scratch, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """The passages that an earlier document holds too.
 
-    Returns ``row``, ``doc_id``, ``text``, ``source_id`` (the earlier document) and
-    ``spans``, pairs of byte offsets into the text, for documents with any.
-    ``docs`` needs ``row`` (distinct, bigint), ``doc_id`` and ``text``.
+    Returns ``row``, ``source`` (the row of the earlier document), and ``start``,
+    ``end`` and ``at``: byte offsets of the passage in the text, and of a place in
+    its copy in the earlier one.  ``docs`` needs ``row`` (distinct, bigint) and ``text``.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for words in words_of(batch.column(1)):
-                bands = [_bands(words.hash[own], window, context) for _, own in words.rows()]
+                bands = [_bands(words.hash[own], least_words)[0] for _, own in words.rows()]
                 number = np.repeat(rows[words.row0 : words.row0 + len(bands)], [len(b) for b in bands])
-                yield pa.record_batch([number, np.concatenate(bands).view(np.int64)], names=["row", "band"])
-
-    bands = scratch.keep(docs.select("row", "text").mapInArrow(index, "row bigint, band bigint"))
-    first = bands.groupBy("band").agg(F.min("row").alias("source"), F.max("row").alias("last")).filter("last > source")
-    pairs = bands.join(first.select("band", "source"), "band").filter("row > source").select("row", "source").distinct()
-    pairs = scratch.keep(pairs)
-    met = pairs.select("row").unionByName(pairs.select(F.col("source").alias("row"))).distinct()
-    texts = scratch.keep(docs.select("row", "doc_id", "text").join(met, "row", "left_semi"))
+                yield pa.record_batch([number, (np.concatenate(bands) | np.uint64(1)).view(np.int64)], names=["row", "band"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("at", pa.int64())]))
         for batch in batches:
-            other = [words.hash[own] for words in words_of(batch.column(3)) for _, own in words.rows()]
-            kept, spans = [], []
+            sources = batch.column(1).to_pylist()
+            other = [
+                (words.hash[own], words.start[own] - words.text[i])
+                for words in words_of(batch.column(3)) for i, (_, own) in enumerate(words.rows())
+            ]
+            spans, further = [], []
             for words in words_of(batch.column(2)):
                 for i, (row, own) in enumerate(words.rows()):
                     start, end = words.start[own] - words.text[i], words.end[own] - words.text[i]
-                    if found := _repeated(words.hash[own], other[row], least_words, similarity):
-                        kept.append(row)
-                        spans.append([{"start": int(start[a]), "end": int(end[b - 1])} for a, b in found])
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            chosen = batch.select([0, 1]).take(pa.array(kept, pa.int64()))
-            yield pa.record_batch([*chosen.columns, pa.array(spans, kind)], names=["row", "source_id", "spans"])
-
-    return (
-        pairs.join(texts.drop("doc_id"), "row")
-        .join(texts.select(F.col("row").alias("source"), F.col("doc_id").alias("source_id"), F.col("text").alias("other")), "source")
-        .select("row", "source_id", "text", "other")
-        .mapInArrow(compare, "row bigint, source_id bigint, spans array<struct<start: bigint, end: bigint>>")
+                    there, there_start = other[row]
+                    shared, place = _shared(words.hash[own], there)
+                    found = _repeated(shared, least_words, similarity)
+                    middle = [place[a:b][shared[a:b]] for a, b in found]
+                    spans.append([
+                        {"start": int(start[a]), "end": int(end[b - 1]), "at": int(there_start[np.sort(m)[len(m) // 2]])}
+                        for (a, b), m in zip(found, middle)
+                    ])
+                    further.append(_further_bands(words.hash[own], there, shared, found, sources[row], least_words).view(np.int64))
+            ends = np.cumsum([0, *map(len, further)], dtype=np.int32)
+            bands = pa.ListArray.from_arrays(ends, np.concatenate(further) if further else np.empty(0, np.int64))
+            yield pa.record_batch([*batch.columns[:2], pa.array(spans, spans_type), bands], names=["row", "source", "spans", "bands"])
+
+    bands = scratch.keep(docs.select("row", "text").mapInArrow(index, "row bigint, band bigint"))
+    texts, found = None, None
+    while True:
+        marked = bands.select("row", F.expr("band | 1").alias("band"), F.expr("if(band & 1 = 1, row, null)").alias("open"))
+        first = marked.groupBy("band").agg(F.min("row").alias("source"), F.max("open").alias("last")).filter("last > source")
+        pairs = marked.join(first.select("band", "source"), "band").filter("row > source").select("row", "source").distinct()
+        pairs = scratch.keep(pairs)
+        scratch.drop(bands)
+        if texts is None:
+            met = pairs.select("row").unionByName(pairs.select(F.col("source").alias("row"))).distinct()
+            texts = scratch.keep(docs.select("row", "text").join(met, "row", "left_semi"))
+        elif pairs.isEmpty():
+            return found
+        compared = scratch.keep(
+            pairs.join(texts, "row").join(texts.select(F.col("row").alias("source"), F.col("text").alias("other")), "source")
+            .select("row", "source", "text", "other")
+            .mapInArrow(compare, "row bigint, source bigint, spans array<struct<start: bigint, end: bigint, at: bigint>>, bands array<bigint>")
+        )
+        scratch.drop(pairs)
+        spans = compared.select("row", "source", F.inline("spans"))
+        found = spans if found is None else found.unionByName(spans)
+        bands = scratch.keep(compared.select("row", F.explode("bands").alias("band")))
+
+
+def _first_sources(found: DataFrame, scratch: Scratch) -> DataFrame:
+    """``found`` with the source of a passage that was itself removed replaced by the first of its component."""
+    found = scratch.keep(found.withColumn("node", F.monotonically_increasing_id()))
+    links = scratch.keep(found.alias("x").join(found.alias("y"), F.expr(
+        "x.source = y.row and x.at >= y.start and x.at < y.end"
+    )).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    if links.isEmpty():
+        return found
+    labelled = found.join(connected_components(links, scratch), "node", "left")
+    lowest = labelled.filter("component is not null").groupBy("component").agg(F.min("source").alias("lowest"))
+    repeats = links.select(F.col("a").alias("node")).distinct().withColumn("again", F.lit(True))
+    return labelled.join(lowest, "component", "left").join(repeats, "node", "left").withColumn(
+        "source", F.when(F.col("again"), F.col("lowest")).otherwise(F.col("source"))
     )
 
 
@@ -154,9 +220,10 @@ def without_repeats(docs: DataFrame, least_words: int = 50, similarity: float =
         docs.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    found = repeated_passages(ordered, scratch, least_words, similarity)
-    spans = found.groupBy("row").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.collect_set("source_id")).alias("source_ids")
+    found = _first_sources(repeated_passages(ordered, scratch, least_words, similarity), scratch)
+    named = found.join(ordered.select(F.col("row").alias("source"), F.col("doc_id").alias("source_id")), "source")
+    spans = named.groupBy("row").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans"), F.array_sort(F.collect_set("source_id")).alias("source_ids")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
