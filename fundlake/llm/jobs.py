@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import jaccard, language, multiset, packing, passages, pii, scoring, subwords, toxicity, vectors
+from fundlake.llm import (
+    jaccard,
+    language,
+    multiset,
+    packing,
+    passages,
+    pii,
+    resampling,
+    scoring,
+    sharding,
+    spelling,
+    subwords,
+    toxicity,
+    vectors,
+)
 from fundlake.sources.tables import read_table
 
 
@@ -76,3 +90,23 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids and the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return subwords.decode(subwords.encode(read_table(spark, folder, "documents"), model), model)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the texts of ``benchmark``, and the twentieth drawn by it."""
+    target = read_table(spark, folder, "benchmark")
+    return resampling.resample(read_table(spark, folder, "documents"), target, percent=5)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight shards of near equal size, ordered by language, source and size."""
+    placed = sharding.assign_shards(read_table(spark, folder, "documents"), shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with the more frequent spelling one letter away."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))
