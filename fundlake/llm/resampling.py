@@ -74,7 +74,8 @@ def features(column: pa.Array, buckets: int) -> Iterator[tuple[int, int, np.ndar
     """Ranges of rows with their numbers of words and their features of each length."""
     _, offsets = utf8(column)
     for lo, hi in chunks(offsets, 4 << 20):
-        texts = pc.fill_null(column.slice(lo, hi - lo), "").cast(pa.large_string())
+        # Taken, not sliced: ascii_lower misreads a large_string slice that starts inside its buffer.
+        texts = pc.fill_null(column.cast(pa.large_string()).take(pa.array(range(lo, hi))), "")
         lists = pc.split_pattern_regex(pc.ascii_lower(texts), pattern=NO_WORD)
         flat, row = pc.list_flatten(lists), pc.list_parent_indices(lists)
         held = pc.not_equal(flat, "")  # a text that starts or ends between words

@@ -12,6 +12,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,18 @@ def test_resampling_equals_plain_rules(spark, texts):
     assert {(r["doc_id"], r["shard"]) for r in whole.collect()} == {(row[0], "s") for row in expected if row[4]}
 
 
+def test_features_of_a_slice():
+    texts = [f"Élan {i} où né " * (i % 5) for i in range(50)]
+    column = pa.array(texts).slice(7, 30)
+    found = [0] * 10_000
+    for _, _, _, features in resampling.features(column, 10_000):
+        for each in features:
+            for which in each.which:
+                found[each.bucket[which]] += 1
+    expected = Counter(bucket for text in texts[7:37] for bucket in plain_features(text)[1])
+    assert {b: n for b, n in enumerate(found) if n} == expected
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     for axes, bits in ((2, 3), (3, 2), (4, 1)):
         cells = spark.range(2 ** (axes * bits))
