@@ -118,8 +118,11 @@ class Trie:
                 stack += [(depth, *(x[i : i + BLOCK] for x in (row, node, spent))) for i in range(0, len(row), BLOCK)]
             elif depth == GROUPS:
                 times = self.first[node + 1] - self.first[node]
-                shift = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                yield np.repeat(row, times), self.order[np.repeat(self.first[node], times) + shift]
+                # Many words may share their counts, so the pairs come in blocks too.
+                cuts = np.flatnonzero(np.diff(np.cumsum(times) // BLOCK)) + 1
+                for row, node, times in zip(*(np.split(x, cuts) for x in (row, node, times))):
+                    shift = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    yield np.repeat(row, times), self.order[np.repeat(self.first[node], times) + shift]
             elif len(row):
                 # Nothing spent yet allows a surplus, a surplus spent allows a deficit.
                 moves = [(slice(None), 0, 0), (spent == 0, 1, 1), (spent == 1, -1, 1)]
