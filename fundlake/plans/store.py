@@ -24,12 +24,14 @@ from fundlake.sources.landing import read_landing_folder
 from fundlake.sources.refresh import (
     PROGRESS_SCHEMA,
     merge_report_months,
+    merged_rows,
     refresh_funds,
     resumable_refresh,
-    touched_report_months,
+    winning_files,
 )
 from fundlake.sources.reports import parse_reports
 from fundlake.sources.tables import read_table
+from fundlake.sources.versions import VersionedTable
 
 
 def create_and_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,19 +44,19 @@ def create_and_append(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_positions(spark, path)
 
 
-def _seed(spark: SparkSession, folder: str, path: str) -> None:
-    """Start the job's table from the stored positions."""
-    store.overwrite_positions(context.holdings(spark, folder), path)
+def _seeded(spark: SparkSession, folder: str, path: str) -> VersionedTable:
+    """The job's positions table, started from the stored positions."""
+    table = store.positions_table(spark, path)
+    table.replace(context.holdings(spark, folder), whole=True)
+    return table
 
 
 def idempotent_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the positions table from the landing files: each fund seen in
     the files is replaced, every other fund is left untouched."""
-    path = work_dir(spark, "idempotent_refresh", folder) + "/positions"
-    _seed(spark, folder, path)
-    parse = context.reports(spark, folder).materialized()
-    refresh_funds(spark, parse, path)
-    return store.read_positions(spark, path)
+    table = _seeded(spark, folder, work_dir(spark, "idempotent_refresh", folder) + "/positions")
+    refresh_funds(context.reports(spark, folder), table)
+    return table.read()
 
 
 def resume_interrupted_load(spark: SparkSession, folder: str, pieces: int = 8) -> DataFrame:
@@ -62,15 +64,14 @@ def resume_interrupted_load(spark: SparkSession, folder: str, pieces: int = 8) -
     piece, as if the cluster had been lost, and a second run finishes it from
     the durable progress log."""
     base = work_dir(spark, "resume_interrupted_load", folder)
-    path = base + "/positions"
-    _seed(spark, folder, path)
+    table = _seeded(spark, folder, base + "/positions")
     parse = context.reports(spark, folder)
     # A new log per seeding: this run starts from the stored table again.
     log = base + "/progress"
     _reset_progress_log(spark, log)
-    resumable_refresh(spark, parse, path, log, pieces=pieces, max_pieces=1)
-    resumable_refresh(spark, parse, path, log, pieces=pieces)
-    return store.read_positions(spark, path)
+    resumable_refresh(spark, parse, table, log, pieces=pieces, max_pieces=1)
+    resumable_refresh(spark, parse, table, log, pieces=pieces)
+    return table.read()
 
 
 def _reset_progress_log(spark: SparkSession, log: str) -> None:
@@ -82,20 +83,10 @@ def upsert_report_months(spark: SparkSession, folder: str) -> DataFrame:
     """Merge landed reports into the positions one fund-month at a time: the
     latest-arrived accepted file replaces that month's stored rows."""
     path = work_dir(spark, "upsert_report_months", folder) + "/positions"
-    _seed_months(spark, folder, path)
-    merge_report_months(spark, context.reports(spark, folder).materialized(), path)
-    return store.read_positions(spark, path)
-
-
-def _seed_months(spark: SparkSession, folder: str, path: str) -> None:
-    (
-        context.holdings(spark, folder)
-        .select(*POSITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("source", "data_date")
-        .parquet(path)
-    )
+    table = VersionedTable(spark, path, POSITIONS_SCHEMA, ("source", "data_date"))
+    table.replace(context.holdings(spark, folder), whole=True)
+    merge_report_months(context.reports(spark, folder).materialized(), table)
+    return table.read()
 
 
 def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,17 +105,17 @@ def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     file_manifest(spark, folder).write.mode("overwrite").parquet(base + "/manifest")
     parse.rejected_files().write.mode("overwrite").parquet(base + "/rejected_files")
     parse.quarantined_lines().write.mode("overwrite").parquet(base + "/quarantined_lines")
-    path, log = base + "/positions", base + "/progress"
+    table, log = store.positions_table(spark, base + "/positions"), base + "/progress"
     key = _input_key(spark, folder)
     if not _unfinished(spark, base + "/run", key):
         _reset_progress_log(spark, log)
         _note_run(spark, base + "/run", key, "started")
     if _unfinished(spark, base + "/run", key) == "started":
-        _seed(spark, folder, path)
+        table.replace(context.holdings(spark, folder), whole=True)
         _note_run(spark, base + "/run", key, "seeded")
-    resumable_refresh(spark, parse, path, log, run_key=key)
+    resumable_refresh(spark, parse, table, log, run_key=key)
     _note_run(spark, base + "/run", key, "finished")
-    return store.read_positions(spark, path)
+    return table.read()
 
 
 def load_report_folder(
@@ -136,11 +127,9 @@ def load_report_folder(
     table is created.  ``date_shapes`` says how dates are written in file names.
     Returns the files that were rejected, with the reason.
     """
-    if not store.table_exists(spark, table):
-        store.create_positions_table(spark, table)
     files, lines = read_landing_folder(spark, reports)
     parse = parse_reports(files, lines, reports.rstrip("/").rsplit("/", 1)[-1], date_shapes).materialized()
-    refresh_funds(spark, parse, table)
+    refresh_funds(parse, store.positions_table(spark, table))
     return parse.rejected_files()
 
 
@@ -174,9 +163,7 @@ def positions_csv_export(spark: SparkSession, folder: str, date_format: str = "y
     date; returns the rows written per output, counted from the files."""
     path = work_dir(spark, "positions_csv_export", folder) + "/positions_csv"
     store.export_positions_csv(context.reports(spark, folder).positions(), path, date_format)
-    back = spark.read.options(**store.CSV_OPTIONS).option("dateFormat", date_format).schema(
-        positions_csv_schema()
-    ).csv(path)
+    back = store.read_csv(spark, path, positions_csv_schema(), date_format)
     return back.groupBy("source", "data_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -230,77 +217,50 @@ def best_fund_report_export(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_csv(spark, path, BEST_FUND_EXPORT_SCHEMA).orderBy("date_month")
 
 
-RETURN_BUCKETS = 16
-
-
-def _fund_bucket():
-    return F.pmod(F.xxhash64("source"), F.lit(RETURN_BUCKETS)).cast("int").alias("fund_bucket")
-
-
+RETURNS_SCHEMA = (
+    "source string, date_month date, total_pl double, fund_mv_end double, fund_mv_start double, "
+    "rate_of_return double, n_unpriced bigint, gone boolean, step int"
+)
 RETURN_COLUMNS = ("source", "date_month", "total_pl", "fund_mv_end", "fund_mv_start", "rate_of_return", "n_unpriced")
 
 
 def incremental_fund_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the fund returns table current after a merge of landed reports,
-    recomputing only the fund-months the merge touched.
-
-    The returns table is partitioned by month and by a hash bucket of the
-    fund, so an update rewrites only the (month, bucket) partitions holding a
-    touched fund-month.
-    """
-    base = work_dir(spark, "incremental_fund_returns", folder)
-    positions_path = base + "/positions"
-    returns_path = base + "/returns"
-    _seed_months(spark, folder, positions_path)
+    recomputing only the fund-months the merge touched."""
     ensure_checkpoint_dir(spark)
     # Opening prices feed both the initial and the updated returns: computed once.
-    month_open = month_open_prices(daily_prices(context.prices(spark, folder))).checkpoint()
-    # Returns over the stored positions, before the merge.
-    initial = rate_of_return(fund_month_totals(store.read_positions(spark, positions_path), month_open))
-    initial.select(*RETURN_COLUMNS, _fund_bucket()).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("date_month", "fund_bucket").parquet(returns_path)
+    month_open = context.month_open(spark, folder).checkpoint()
+    stored = context.holdings(spark, folder)
+    path = work_dir(spark, "incremental_fund_returns", folder) + "/returns"
+    table = VersionedTable(spark, path, RETURNS_SCHEMA, ("step",))
+    initial = rate_of_return(fund_month_totals(stored, month_open))
+    table.replace(initial.withColumns({"gone": F.lit(False), "step": F.lit(0)}), whole=True)
+
     parse = context.reports(spark, folder).materialized()
-    touched = touched_report_months(parse).select(
-        "source", F.trunc("data_date", "month").alias("date_month")
-    ).distinct()
-    merge_report_months(spark, parse, positions_path)
-    update_returns(spark, positions_path, returns_path, touched, month_open)
-    return spark.read.parquet(returns_path).select(*RETURN_COLUMNS)
-
-
-def update_returns(
-    spark: SparkSession, positions_path: str, returns_path: str, touched: DataFrame, month_open: DataFrame
-) -> None:
-    """Recompute the returns of the touched fund-months and rewrite only the
-    (month, fund bucket) partitions that hold them."""
-    ensure_checkpoint_dir(spark)
-    touched = touched.withColumn("fund_bucket", _fund_bucket()).checkpoint()
-    positions = store.read_positions(spark, positions_path).withColumn(
-        "date_month", F.trunc("data_date", "month")
-    )
-    fresh = rate_of_return(
-        fund_month_totals(positions.join(touched, ["source", "date_month"], "left_semi").drop("date_month"), month_open)
-    ).select(*RETURN_COLUMNS, _fund_bucket())
-    parts = touched.select("date_month", "fund_bucket").distinct()
-    kept = (
-        spark.read.parquet(returns_path)
-        .join(parts, ["date_month", "fund_bucket"], "left_semi")
-        .join(touched.select("source", "date_month"), ["source", "date_month"], "left_anti")
-        .select(*RETURN_COLUMNS, "fund_bucket")
-    )
-    # The new partition contents are computed from the current table, so
-    # they are checkpointed before the partitions are replaced.
-    staged = kept.unionByName(fresh).checkpoint()
-    store.replace_partitions(staged, returns_path, partition_by=("date_month", "fund_bucket"))
-    # A touched partition left with no fund-month at all is emptied explicitly.
-    emptied = parts.join(staged.select("date_month", "fund_bucket").distinct(), ["date_month", "fund_bucket"], "left_anti")
-    emptied = emptied.collect()
-    if emptied:
-        schema = spark.read.parquet(returns_path).schema
-        store.empty_partitions(
-            spark,
-            returns_path,
-            [{"date_month": r["date_month"].isoformat(), "fund_bucket": r["fund_bucket"]} for r in emptied],
-            schema,
-        )
+    winners = winning_files(parse).checkpoint()
+    touched = winners.select("source", F.trunc("data_date", "month").alias("date_month")).distinct()
+    merged = stored.join(winners, ["source", "data_date"], "left_anti").select(*POSITION_COLUMNS).unionByName(merged_rows(parse))
+    update_returns(table, merged, touched, month_open)
+    return current_returns(table)
+
+
+def update_returns(table: VersionedTable, positions: DataFrame, touched: DataFrame, month_open: DataFrame) -> None:
+    """Add the returns of the touched fund-months, computed from ``positions``, to the returns table.
+
+    Earlier rows stay as written; a row of a later step takes the place of
+    earlier ones of its fund-month.  A fund-month that has no position left is
+    marked as gone.
+    """
+    positions = positions.withColumn("date_month", F.trunc("data_date", "month"))
+    positions = positions.join(touched, ["source", "date_month"], "left_semi")
+    fresh = rate_of_return(fund_month_totals(positions.drop("date_month"), month_open))
+    rows = touched.join(fresh.withColumn("gone", F.lit(False)), ["source", "date_month"], "left")
+    step = table.read().agg(F.max("step")).first()[0]
+    table.replace(rows.withColumns({"gone": F.coalesce("gone", F.lit(True)), "step": F.lit((step or 0) + 1)}))
+
+
+def current_returns(table: VersionedTable) -> DataFrame:
+    """The latest row of every fund-month."""
+    values = F.struct(*(c for c in RETURN_COLUMNS if c not in ("source", "date_month")), "gone")
+    latest = table.read().groupBy("source", "date_month").agg(F.max_by(values, "step").alias("last"))
+    return latest.filter("not last.gone").select("source", "date_month", "last.*").select(*RETURN_COLUMNS)

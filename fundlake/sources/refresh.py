@@ -12,8 +12,9 @@ Three ways to bring landed reports into the positions table:
 * :func:`merge_report_months` replaces single fund-months with the rows of
   the latest-arrived accepted file for that fund and date.
 
-All of them only ever replace whole partitions, so a rerun with the same
-files writes the same partitions with the same rows.
+Each replacement is published as one new version of the table
+(:mod:`fundlake.sources.versions`): readers see a fund as it was or as it is
+now, wherever a job stops.  A rerun with the same files gives the same rows.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlake.schema import POSITION_COLUMNS, POSITIONS_SCHEMA
-from fundlake.session import ensure_checkpoint_dir
 from fundlake.sources import store
 from fundlake.sources.reports import ReportParse
+from fundlake.sources.versions import VersionedTable
 
 PROGRESS_SCHEMA = "run_key STRING, piece INT"
 
@@ -35,24 +36,9 @@ def seen_funds(parse: ReportParse) -> DataFrame:
     return parse.manifest_ok.select("source").distinct()
 
 
-def _empty_seen_funds(parse: ReportParse, rows: DataFrame, piece_filter=None) -> list[str]:
-    seen = seen_funds(parse)
-    if piece_filter is not None:
-        seen = seen.filter(piece_filter)
-    loaded = rows.select("source").distinct()
-    # Fund names only: one small row per fund.
-    return [r["source"] for r in seen.join(loaded, "source", "left_anti").collect()]
-
-
-def refresh_funds(spark: SparkSession, parse: ReportParse, path: str) -> None:
-    """Replace each seen fund's partition with its newly parsed rows."""
-    ensure_checkpoint_dir(spark)
-    # Parsed once: the rows are written and their funds listed.
-    rows = parse.positions().checkpoint()
-    store.replace_partitions(rows, path)
-    empty = _empty_seen_funds(parse, rows)
-    if empty:
-        store.empty_partitions(spark, path, [{"source": f} for f in empty], POSITIONS_SCHEMA)
+def refresh_funds(parse: ReportParse, table: VersionedTable) -> None:
+    """Replace the rows of each seen fund with its newly parsed ones."""
+    table.replace(parse.positions(), emptied=seen_funds(parse))
 
 
 def _piece(n: int):
@@ -62,7 +48,7 @@ def _piece(n: int):
 def resumable_refresh(
     spark: SparkSession,
     parse: ReportParse,
-    path: str,
+    table: VersionedTable,
     log: str,
     pieces: int = 8,
     max_pieces: int | None = None,
@@ -95,13 +81,8 @@ def resumable_refresh(
         if max_pieces is not None and count >= max_pieces:
             return len(todo) - count
         rows = store.read_or_empty(spark, stage + "/rows", rows_schema).filter(F.col("piece") == piece)
-        store.replace_partitions(rows.select(*POSITION_COLUMNS), path)
         seen = spark.read.parquet(stage + "/seen").filter(F.col("piece") == piece)
-        loaded = rows.select("source").distinct()
-        # Fund names only: one small row per fund.
-        empty = [r["source"] for r in seen.join(loaded, "source", "left_anti").collect()]
-        if empty:
-            store.empty_partitions(spark, path, [{"source": f} for f in empty], POSITIONS_SCHEMA)
+        table.replace(rows, emptied=seen)
         _log(spark, log, run_key, piece)
     return 0
 
@@ -136,25 +117,14 @@ def winning_files(parse: ReportParse) -> DataFrame:
     )
 
 
-def touched_report_months(parse: ReportParse) -> DataFrame:
-    """The fund report dates a month merge replaces."""
-    return winning_files(parse).select("source", "data_date")
+def merged_rows(parse: ReportParse) -> DataFrame:
+    """The positions of all winning files."""
+    return parse.positions_with_file().join(winning_files(parse).select("file_id"), "file_id", "left_semi").select(
+        *POSITION_COLUMNS
+    )
 
 
-def merge_report_months(spark: SparkSession, parse: ReportParse, path: str) -> None:
-    """Replace each touched fund-month of a table partitioned by ``source`` and
+def merge_report_months(parse: ReportParse, table: VersionedTable) -> None:
+    """Replace each touched fund-month of a table kept by ``source`` and
     ``data_date`` with the rows of its winning file."""
-    ensure_checkpoint_dir(spark)
-    winners = winning_files(parse).checkpoint()
-    rows = parse.positions_with_file().join(winners.select("file_id"), "file_id", "left_semi")
-    rows = rows.select(*POSITION_COLUMNS).checkpoint()
-    store.replace_partitions(rows, path, partition_by=("source", "data_date"))
-    loaded = rows.select("source", "data_date").distinct()
-    empty = winners.join(loaded, ["source", "data_date"], "left_anti").collect()
-    if empty:
-        store.empty_partitions(
-            spark,
-            path,
-            [{"source": r["source"], "data_date": r["data_date"].isoformat()} for r in empty],
-            POSITIONS_SCHEMA,
-        )
+    table.replace(merged_rows(parse), emptied=winning_files(parse))

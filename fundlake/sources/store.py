@@ -1,32 +1,37 @@
 """The stored positions table and report exports.
 
-The positions table is a Parquet folder partitioned by fund (``source``), so
-replacing one fund rewrites only that fund's folder and readers of other
-funds are never touched.  Replacement uses Spark's dynamic partition
-overwrite: only partitions present in the written rows are replaced.  A fund
-that must end up empty has its partition overwritten with an empty,
-typed file.
+The positions table is kept by fund (``source``): replacing one fund writes only
+that fund's rows, and readers see each fund whole, as it was or as it is now.
+
+Exports are comma-separated text that reads back to the same values: nulls are
+empty fields and empty strings are quoted, line breaks stay inside quotes,
+times keep their microseconds, and nested values are written as JSON.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundlake.schema import POSITION_COLUMNS, POSITIONS_SCHEMA
+from fundlake.sources.versions import VersionedTable
 
 PARTITION_COLUMN = "source"
 
-# CSV settings that keep text exactly as stored: no trimming, quoting where needed.
+# CSV settings that keep values exactly as stored: no trimming, quoting where needed.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "quote": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# An empty field is null and a quoted empty one an empty string.  The reader tells
+# them apart only if nulls have a text of their own, here one that no field holds.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "nullValue": "\0null", "emptyValue": "", "mode": "FAILFAST"}
 
 
 def read_positions(spark: SparkSession, path: str) -> DataFrame:
@@ -47,16 +52,9 @@ def append_positions(rows: DataFrame, path: str) -> None:
     rows.select(*POSITION_COLUMNS).hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
-def overwrite_positions(rows: DataFrame, path: str) -> None:
-    """Replace the whole table with ``rows``."""
-    (
-        rows.select(*POSITION_COLUMNS)
-        .hint("rebalance", PARTITION_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+def positions_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The positions table at ``path``, replaced fund by fund."""
+    return VersionedTable(spark, path, POSITIONS_SCHEMA, (PARTITION_COLUMN,))
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (PARTITION_COLUMN,)) -> None:
@@ -70,20 +68,8 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: tuple[str, ...]
     )
 
 
-def empty_partitions(spark: SparkSession, path: str, values: Iterable[dict], schema) -> None:
-    """Overwrite the named partitions with an empty, typed file, so each holds no rows."""
-    keys = {name for v in values for name in v}
-    data_schema = type(schema)([f for f in schema.fields if f.name not in keys])
-    empty = spark.createDataFrame([], data_schema)
-    for value in values:
-        sub = "/".join(f"{k}={_escape_partition_value(str(v))}" for k, v in value.items())
-        empty.write.mode("overwrite").parquet(f"{path}/{sub}")
-
-
-def _escape_partition_value(value: str) -> str:
-    # Same escaping Spark applies to partition folder names.
-    special = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
-    return "".join(f"%{ord(ch):02X}" if ch in special else ch for ch in value)
+def _is_nested(field: T.StructField) -> bool:
+    return isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, date_format: str = "yyyy-MM-dd") -> None:
@@ -92,20 +78,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, date_format:
     ``single_file`` gathers the rows into one file for people to open; use it
     only for reports of bounded size.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.select(*(F.to_json(df[f.name]).alias(f.name) if _is_nested(f) else df[f.name] for f in df.schema))
+    out = out.coalesce(1) if single_file else out
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.options(**CSV_OPTIONS).option("dateFormat", date_format).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema, date_format: str = "yyyy-MM-dd") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Read an export back with its declared schema."""
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("dateFormat", date_format)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    flat = T.StructType([T.StructField(f.name, T.StringType()) if _is_nested(f) else f for f in schema])
+    rows = spark.read.schema(flat).options(**CSV_READ_OPTIONS).option("dateFormat", date_format).csv(path)
+    return rows.select(*(F.from_json(rows[f.name], f.dataType).alias(f.name) if _is_nested(f) else rows[f.name] for f in schema))
 
 
 def export_positions_csv(rows: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> None:

@@ -8,7 +8,7 @@ import os
 from fundlake.sources.landing import file_manifest, read_landing_folder
 from fundlake.plans.store import load_report_folder
 from fundlake.sources.reports import parse_reports
-from fundlake.sources.store import read_positions
+from fundlake.sources.store import positions_table
 
 # Made-up fund reports for the test; names and numbers are invented.
 GOOD = (
@@ -65,7 +65,7 @@ def test_folder_load_with_own_date_shape(spark, tmp_path):
     os.rename(f"{root}/Reed.20240131.csv", f"{root}/Moss.20240229.csv")
     _write(f"{root}/Moss.20240229.csv", GOOD)
     load_report_folder(spark, root, table, date_shapes=[(r"\.(\d{8})", ["yyyyMMdd"])])
-    rows = {(r["source"], str(r["data_date"]), r["symbol"]) for r in read_positions(spark, table).collect()}
+    rows = {(r["source"], str(r["data_date"]), r["symbol"]) for r in positions_table(spark, table).read().collect()}
     assert rows == {("kelp", "2024-01-31", "BBB"), *(("moss", "2024-02-29", s) for s in ("AAA", "USDCURR", "XS0000000009"))}
 
 

@@ -58,16 +58,23 @@ def test_seen_fund_with_only_rejected_files_ends_empty(spark, folder):
 def test_resume_after_every_stop_point(spark, folder, tmp_path):
     want = bag(expected_refresh(spark, folder))
     parse = context.reports(spark, folder)
+    landed = landing.ingest_reports(spark, folder).cache()
     for stop_after in (0, 1, 3):
-        path = str(tmp_path / f"positions{stop_after}")
+        table = table_store.positions_table(spark, str(tmp_path / f"positions{stop_after}"))
         log = str(tmp_path / f"log{stop_after}")
-        table_store.overwrite_positions(context.holdings(spark, folder), path)
-        left = resumable_refresh(spark, parse, path, log, pieces=4, max_pieces=stop_after)
+        stored = context.holdings(spark, folder)
+        table.replace(stored)
+        left = resumable_refresh(spark, parse, table, log, pieces=4, max_pieces=stop_after)
         assert left == 4 - stop_after
-        assert resumable_refresh(spark, parse, path, log, pieces=4) == 0
-        assert bag(table_store.read_positions(spark, path)) == want
+        # A reader in between finds each fund whole: as stored or as landed.
+        funds = {r["source"] for r in table.read().select("source").distinct().collect()}
+        for fund in funds | {r["source"] for r in stored.select("source").distinct().collect()}:
+            now = bag(table.read().filter(F.col("source") == fund))
+            assert now in (bag(stored.filter(F.col("source") == fund)), bag(landed.filter(F.col("source") == fund)))
+        assert resumable_refresh(spark, parse, table, log, pieces=4) == 0
+        assert bag(table.read()) == want
         # A finished run has nothing left to do.
-        assert resumable_refresh(spark, parse, path, log, pieces=4) == 0
+        assert resumable_refresh(spark, parse, table, log, pieces=4) == 0
     assert bag(store.resume_interrupted_load(spark, folder)) == want
 
 
@@ -134,5 +141,20 @@ def test_positions_csv_reads_back_as_the_ingested_rows(spark, folder):
 
     store.positions_csv_export(spark, folder)
     path = work_dir(spark, "positions_csv_export", folder) + "/positions_csv"
-    back = spark.read.options(**table_store.CSV_OPTIONS).schema(store.positions_csv_schema()).csv(path)
+    back = table_store.read_csv(spark, path, store.positions_csv_schema())
     assert bag(back.select(*POSITION_COLUMNS)) == bag(landing.ingest_reports(spark, folder))
+
+
+def test_exports_keep_every_value(spark, tmp_path):
+    """Made-up rows with what comma-separated text loses most easily."""
+    query = """
+        SELECT * FROM VALUES
+          (1, '', timestamp_ntz '2024-01-31 10:11:12.123456', array('a', 'b,"'), 0.1D, date '2024-01-31'),
+          (2, 'two\nlines', timestamp_ntz '2024-01-31 00:00:00', array(), double('NaN'), null),
+          (3, 'back\rhere', null, null, double('Infinity'), date '0999-12-31'),
+          (4, null, null, array(null), null, null),
+          (5, ' a, "b" \r\n', null, null, -1e-300D, null)
+        AS t(id, note, at, parts, x, day)"""
+    rows = spark.sql(query)
+    table_store.write_csv(rows, str(tmp_path / "export.csv"))
+    assert bag(table_store.read_csv(spark, str(tmp_path / "export.csv"), rows.schema)) == bag(rows)

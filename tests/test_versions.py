@@ -23,11 +23,22 @@ def test_readers_see_only_published_versions(spark, tmp_path):
 
     assert read() == []
     table.replace(rows((1, "a"), (2, "b")), 0)
-    table.write(rows((2, "half")), 1)  # a job that stops before publishing
+    table.write(rows((2, "half")))  # a job that stops before publishing
     assert read() == [(1, "a"), (2, "b")]
     table.replace(rows((2, "c"), (2, "d")), 1)
     table.replace(rows((1, "again")), 1)  # a replay of a published version changes nothing
     assert read() == [(1, "a"), (2, "c"), (2, "d")]
+    during = table.read()  # a reader that starts before a replacement and ends after it
+    table.replace(rows((3, "e")), emptied=rows((1, "")))
+    assert read() == [(2, "c"), (2, "d"), (3, "e")]
+    assert sorted(map(tuple, during.collect())) == [(1, "a"), (2, "c"), (2, "d")]
+    for i in range(5):
+        table.replace(rows((4, str(i))))
+    assert read() == [(2, "c"), (2, "d"), (3, "e"), (4, "4")]
+    folders = [p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("place=")]
+    assert len(folders) <= 5 and len(table.published()) <= 2
+    table.replace(rows((1, "only")), whole=True)
+    assert read() == [(1, "only")]
 
 
 def test_chain_of_identifiers_is_one_group(spark):
