@@ -27,7 +27,8 @@ from fundlake.schema import PRICED_CLASSES
 TOTAL_COLUMNS = ("source", "date_month", "total_pl", "fund_mv_end", "fund_mv_start", "n_unpriced")
 
 
-def _priced_class() -> Column:
+def priced_class() -> Column:
+    """Whether reference prices exist for the position's asset class."""
     return F.col("financial_type").isin(list(PRICED_CLASSES))
 
 
@@ -59,7 +60,7 @@ def fund_month_totals(positions: DataFrame, month_open: DataFrame) -> DataFrame:
     rows = non_cash(positions).withColumn("date_month", F.trunc("data_date", "month"))
     opens = month_open.select(*INSTRUMENT_KEYS, "date_month", "open_price")
     joined = rows.join(opens, [*INSTRUMENT_KEYS, "date_month"], "left")
-    term = F.when(_priced_class(), F.col("quantity") * F.col("open_price"))
+    term = F.when(priced_class(), F.col("quantity") * F.col("open_price"))
     return (
         joined.withColumn("_term", term)
         .groupBy("source", "date_month")
@@ -80,7 +81,7 @@ def fund_month_totals_all_months(positions: DataFrame, month_open: DataFrame) ->
     rows = non_cash(positions).withColumn("date_month", F.trunc("data_date", "month"))
     history = open_price_history(month_open)
     joined = rows.join(history, list(INSTRUMENT_KEYS), "left")
-    k = F.when(_priced_class(), F.coalesce("n_open_months", F.lit(0))).otherwise(F.lit(0))
+    k = F.when(priced_class(), F.coalesce("n_open_months", F.lit(0))).otherwise(F.lit(0))
     weight = F.greatest(k, F.lit(1))
     term = F.when(k >= 1, F.col("quantity") * F.col("sum_open_prices"))
     return (
@@ -95,14 +96,18 @@ def fund_month_totals_all_months(positions: DataFrame, month_open: DataFrame) ->
     )
 
 
-def rate_of_return(totals: DataFrame) -> DataFrame:
-    """Add ``rate_of_return`` in percent; null for a null or zero opening value."""
+def return_rate() -> Column:
+    """The rate of return of a row of totals, in percent; null for a null or zero opening value."""
     start = F.col("fund_mv_start")
     gain = F.col("fund_mv_end") - start + F.col("total_pl")
-    ror = F.when(start != 0, gain / start * 100)
+    return F.when(start != 0, gain / start * 100)
+
+
+def rate_of_return(totals: DataFrame) -> DataFrame:
+    """Add ``rate_of_return`` in percent; null for a null or zero opening value."""
     return totals.select(
         "source", "date_month", "total_pl", "fund_mv_end", "fund_mv_start",
-        ror.alias("rate_of_return"), "n_unpriced",
+        return_rate().alias("rate_of_return"), "n_unpriced",
     )
 
 
@@ -179,3 +184,63 @@ def cumulative_returns(returns: DataFrame) -> DataFrame:
         F.when(used > 0, (growth - 1) * 100).otherwise(F.lit(0.0)).alias("cum_return"),
         used.alias("n_months_used"),
     )
+
+
+def return_contributions(positions: DataFrame, month_open: DataFrame) -> DataFrame:
+    """What each instrument adds to its fund's monthly return, in percentage points.
+
+    The contributions of a fund and month add up to its rate of return; they
+    are null where that is null.
+    """
+    rows = non_cash(positions).withColumn("date_month", F.trunc("data_date", "month"))
+    opens = month_open.select(*INSTRUMENT_KEYS, "date_month", "open_price")
+    term = F.when(priced_class(), F.col("quantity") * F.col("open_price"))
+    parts = rows.join(opens, [*INSTRUMENT_KEYS, "date_month"], "left").groupBy("source", "date_month", *INSTRUMENT_KEYS).agg(
+        F.sum("realised_pl").alias("total_pl"), F.sum("market_value").alias("mv_end"), F.sum(term).alias("mv_start")
+    )
+    fund = Window.partitionBy("source", "date_month")  # one row for each instrument
+    totals = {"fund_pl": "total_pl", "fund_mv_end": "mv_end", "fund_mv_start": "mv_start"}
+    parts = parts.withColumns({name: F.sum(part).over(fund) for name, part in totals.items()})
+    gain = F.coalesce("mv_end", F.lit(0)) - F.coalesce("mv_start", F.lit(0)) + F.coalesce("total_pl", F.lit(0))
+    known = (F.col("fund_mv_start") != 0) & F.col("fund_mv_end").isNotNull() & F.col("fund_pl").isNotNull()
+    return parts.select(
+        "source", "date_month", *INSTRUMENT_KEYS, "total_pl", "mv_end", "mv_start",
+        F.when(known, gain / F.col("fund_mv_start") * 100).alias("contribution"),
+    )
+
+
+def fund_turnover(positions: DataFrame, month_open: DataFrame) -> DataFrame:
+    """The share of each fund's book bought or sold since its previous monthly report.
+
+    A month's last report counts.  Quantities of both reports are valued at the
+    month's opening prices; ``n_unvalued`` counts instruments without a price or
+    with only null quantities in a report.
+    """
+    rows = non_cash(positions).distinct()
+    reports = rows.groupBy("source", F.trunc("data_date", "month").alias("date_month")).agg(F.max("data_date").alias("now"))
+    history = Window.partitionBy("source").orderBy("date_month")  # one row for each month
+    reports = reports.withColumns({"prev_month": F.lag("date_month").over(history), "before": F.lag("now").over(history)})
+    reports = reports.filter("prev_month is not null")
+    held = rows.groupBy("source", "data_date", *INSTRUMENT_KEYS).agg(F.sum("quantity").alias("quantity"))
+    sides = []
+    for date, amount in (("now", F.col("quantity")), ("before", -F.col("quantity"))):
+        side = reports.select("source", "date_month", "prev_month", F.col(date).alias("data_date"))
+        earlier = F.when(F.lit(date == "before"), F.col("quantity"))
+        sides.append(held.join(side, ["source", "data_date"]).withColumns({"change": amount, "earlier": earlier}))
+    keys = ["source", "date_month", "prev_month", *INSTRUMENT_KEYS]
+    moved = sides[0].unionByName(sides[1]).groupBy(*keys).agg(
+        F.sum("change").alias("change"), F.coalesce(F.sum("earlier"), F.lit(0.0)).alias("earlier"),
+        F.count_if(F.col("quantity").isNull()).alias("unknown"),
+    )
+    opens = month_open.select(*INSTRUMENT_KEYS, "date_month", "open_price")
+    moved = moved.join(opens, [*INSTRUMENT_KEYS, "date_month"], "left")
+    price = F.when(F.col("unknown") == 0, F.col("open_price"))
+    value = F.col("change") * price
+    totals = moved.groupBy("source", "date_month", "prev_month").agg(
+        F.coalesce(F.sum(F.when(value > 0, value)), F.lit(0.0)).alias("bought"),
+        F.coalesce(F.sum(F.when(value < 0, -value)), F.lit(0.0)).alias("sold"),
+        F.coalesce(F.sum(F.col("earlier") * price), F.lit(0.0)).alias("book_value"),
+        F.count_if(price.isNull()).alias("n_unvalued"),
+    )
+    turnover = F.when(F.col("book_value") != 0, (F.col("bought") + F.col("sold")) / F.col("book_value"))
+    return totals.select("source", "date_month", "prev_month", "bought", "sold", "book_value", turnover.alias("turnover"), "n_unvalued")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import reconcile as ops
+from fundlake.operators.comparable import split_adjusted
 from fundlake.operators.pit import reconcile_as_known
 from fundlake.plans import context
 from fundlake.plans.prices import PRICES_CTE
+from fundlake.sources.tables import read_table
 
 
 def price_reconciliation(spark: SparkSession, folder: str, funds: Sequence[str] | None = None) -> DataFrame:
@@ -55,6 +57,11 @@ def _recon(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFr
     return ops.reconcile_prices(holdings, context.daily(spark, folder), keep=keep, ordered=False)
 
 
+def split_adjusted_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The reconciliation with reference prices from before a share split restated in new shares."""
+    return split_adjusted(_recon(spark, folder), read_table(spark, folder, "splits"))
+
+
 def stale_reference_prices(spark: SparkSession, folder: str, max_age_days: int = 5) -> DataFrame:
     """Reconciled positions priced from a reference price older than allowed."""
     return ops.stale_reference_prices(_recon(spark, folder), max_age_days)
@@ -194,3 +201,16 @@ SELECT source, fin_type,
        count(*) AS n_positions, count(*) FILTER (diff <> 0) AS n_breaks, sum(abs(diff)) AS sum_abs_diff,
        max(abs(diff)) AS max_abs_diff, avg(abs(diff) / abs(ref_price) * 100) FILTER (ref_price <> 0) AS mean_break_pct
 FROM recon WHERE ref_price_date IS NOT NULL GROUP BY ALL"""
+
+
+SPLIT_ADJUSTED_RECONCILIATION_SQL = f"""
+WITH recon AS (SELECT *, row_number() OVER () AS rid FROM ({PRICE_RECONCILIATION_SQL})),
+factors AS (
+  SELECT r.rid, product(s.old_shares / s.new_shares) AS factor
+  FROM recon r JOIN (SELECT DISTINCT * FROM splits) s
+    ON s.symbol = r.symbol AND s.ex_date > r.ref_price_date AND s.ex_date <= r.data_date AND r.fin_type = 'Equities'
+  GROUP BY r.rid)
+SELECT r.source, r.data_date, r.symbol, r.fin_type, r.ref_price_date, r.ref_price, r.fund_price,
+       coalesce(f.factor, 1) AS split_factor, r.ref_price * coalesce(f.factor, 1) AS adj_ref_price,
+       r.fund_price - r.ref_price * coalesce(f.factor, 1) AS adj_diff
+FROM recon r LEFT JOIN factors f ON f.rid = r.rid"""

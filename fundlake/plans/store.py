@@ -15,6 +15,7 @@ from fundlake.functions.naming import DEFAULT_DATE_SHAPES, DateShapes
 from fundlake.operators.performance import best_funds, fund_month_totals, rate_of_return
 from fundlake.operators.prices import daily_prices, month_open_prices
 from fundlake.operators.reconcile import reconcile_prices
+from fundlake.operators.restatements import restatements
 from fundlake.plans import context
 from fundlake.plans.landing import file_manifest
 from fundlake.schema import POSITION_COLUMNS, POSITIONS_SCHEMA
@@ -89,6 +90,12 @@ def upsert_report_months(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """What landed reports would change in the stored history, per fund, date and instrument."""
+    parse = context.reports(spark, folder).materialized()
+    return restatements(context.holdings(spark, folder), merged_rows(parse), winning_files(parse))
+
+
 def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The whole load: price feeds to the long price table, landing files to
     the manifest, the rejects and the refreshed positions table.

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TABLE_NAMES = ("report_files", "report_lines", "holdings", "equity_prices", "bond_prices")
+# Reference data: the currency of each instrument, exchange rates and share splits.
+REFERENCE_TABLE_NAMES = ("instruments", "fx_rates", "splits")
 
 
 def table_path(folder: str, name: str) -> str:

@@ -41,10 +41,9 @@ def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, mode: str)
     return writer.start()
 
 
-def merge_daily(spark: SparkSession, updates: DataFrame, path: str, batch_id: int) -> None:
+def merge_daily(table: VersionedTable, updates: DataFrame, batch_id: int) -> None:
     """Merge updated days into the daily table: each touched month gets a new
     version with its untouched days and the updated ones."""
-    table = daily_table(spark, path)
     updates = updates.select(*DAILY_COLUMNS).withColumn("price_month", F.trunc("price_date", "month"))
     kept = table.read().join(updates.select("price_month").distinct(), "price_month", "left_semi").join(
         updates.select(*DAY_KEYS), list(DAY_KEYS), "left_anti"
@@ -60,20 +59,19 @@ def start_daily_prices(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain the daily price table at ``path`` from the two feed streams."""
-    spark = equity_stream.sparkSession
+    table = daily_table(equity_stream.sparkSession, path)
     daily = daily_prices(conform_prices(equity_stream, bond_stream))
-    return _start(daily, lambda batch, batch_id: merge_daily(spark, batch, path, batch_id), checkpoint, available_now, "update")
+    return _start(daily, lambda batch, batch_id: merge_daily(table, batch, batch_id), checkpoint, available_now, "update")
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return daily_table(spark, path).read().select(*DAILY_COLUMNS)
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, path: str, batch_id: int) -> None:
+def merge_latest(table: VersionedTable, updates: DataFrame, batch_id: int) -> None:
     """Replace the updated instruments' rows of the latest-price table.
 
     One row per instrument: the table is small and gets a whole new version."""
-    table = VersionedTable(spark, path, LATEST_SCHEMA)
     rows = updates.select(*LATEST_COLUMNS)
     kept = table.read().join(rows.select(*INSTRUMENT_KEYS), list(INSTRUMENT_KEYS), "left_anti")
     table.replace(kept.select(*LATEST_COLUMNS).unionByName(rows), batch_id)
@@ -87,7 +85,7 @@ def start_latest_prices(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain the latest daily price of every instrument at ``path``."""
-    spark = equity_stream.sparkSession
+    table = VersionedTable(equity_stream.sparkSession, path, LATEST_SCHEMA)
     # The greatest quote by day, time and price; maxima combine before the shuffle.
     latest = (
         conform_prices(equity_stream, bond_stream)
@@ -96,7 +94,7 @@ def start_latest_prices(
         .select(*INSTRUMENT_KEYS, "last.price_date", "last.price")
     )
     return _start(
-        latest, lambda batch, batch_id: merge_latest(spark, batch, path, batch_id), checkpoint, available_now, "update"
+        latest, lambda batch, batch_id: merge_latest(table, batch, batch_id), checkpoint, available_now, "update"
     )
 
 

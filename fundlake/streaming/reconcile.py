@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -44,6 +44,11 @@ def _bucket(n: int = BUCKETS):
     return F.pmod(F.xxhash64(*INSTRUMENT_KEYS), F.lit(n)).cast("int")
 
 
+def _same_instrument(rows: DataFrame, touched: DataFrame, financial_type: str = "financial_type") -> Column:
+    """Whether both name the same instrument; a missing class or symbol equals a missing one."""
+    return rows[financial_type].eqNullSafe(touched["financial_type"]) & rows["symbol"].eqNullSafe(touched["symbol"])
+
+
 def events(files: DataFrame, equity_stream: DataFrame, bond_stream: DataFrame) -> DataFrame:
     """One stream of file and quote events with a common schema."""
     quotes = conform_prices(equity_stream, bond_stream)
@@ -74,6 +79,8 @@ def process_batch(
     batch_id: int,
     report_lines: Callable[[], DataFrame],
     base: str,
+    daily_prices_table: VersionedTable,
+    results: VersionedTable,
     buckets: int = BUCKETS,
 ) -> None:
     tag = F.lit(batch_id).cast("long").alias("batch_id")
@@ -94,7 +101,7 @@ def process_batch(
     if not touched_days.isEmpty():
         log = spark.read.parquet(base + "/quotes")
         days = log.join(touched_days, [*DAY_KEYS, "price_month"], "left_semi").select(*PRICE_COLUMNS)
-        merge_daily(spark, daily_prices(days), base + "/daily", batch_id)
+        merge_daily(daily_prices_table, daily_prices(days), batch_id)
 
     # Instruments this batch touched: new positions or new quotes.
     touched = (
@@ -108,18 +115,17 @@ def process_batch(
     ensure_checkpoint_dir(spark)
     touched = touched.checkpoint()
     positions = store.read_or_empty(spark, base + "/positions", _positions_schema())
-    positions = positions.join(touched.select(*INSTRUMENT_KEYS), list(INSTRUMENT_KEYS), "left_semi")
-    daily = daily_table(spark, base + "/daily").read()
+    # A position may lack its symbol; it is reported unpriced like any other.
+    positions = positions.join(touched, _same_instrument(positions, touched), "left_semi")
+    daily = daily_prices_table.read()
     daily = daily.join(touched.select(*INSTRUMENT_KEYS), list(INSTRUMENT_KEYS), "left_semi")
     fresh = reconcile_prices(positions, daily, keep=["file_id"], ordered=False).withColumn(
         "bucket", _report_bucket(buckets)
     )
     # The touched buckets keep their other instruments' rows as stored.
-    table = result_table(spark, base)
-    kept = table.read().join(touched.select("bucket").distinct(), "bucket", "left_semi").join(
-        touched.select(F.col("financial_type").alias("fin_type"), "symbol"), ["fin_type", "symbol"], "left_anti"
-    )
-    table.replace(kept.select(*fresh.columns).unionByName(fresh), batch_id)
+    kept = results.read().join(touched.select("bucket").distinct(), "bucket", "left_semi")
+    kept = kept.join(touched, _same_instrument(kept, touched, "fin_type"), "left_anti")
+    results.replace(kept.select(*fresh.columns).unionByName(fresh), batch_id)
 
 
 RESULT_SCHEMA = (
@@ -155,9 +161,10 @@ def start_reconciliation(
     same across restarts.
     """
     spark = files.sparkSession
+    daily, results = daily_table(spark, base + "/daily"), result_table(spark, base)
     stream = events(files, equity_stream, bond_stream)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(spark, batch, batch_id, report_lines, base, buckets)
+        lambda batch, batch_id: process_batch(spark, batch, batch_id, report_lines, base, daily, results, buckets)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

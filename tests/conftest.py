@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from fundlake.sources.tables import TABLE_NAMES
+from fundlake.sources.tables import REFERENCE_TABLE_NAMES, TABLE_NAMES
 
 
 def data_root() -> str:
@@ -41,7 +41,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's tables as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in TABLE_NAMES + REFERENCE_TABLE_NAMES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

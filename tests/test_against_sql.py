@@ -52,6 +52,12 @@ CASES = {
     "best_fund_all_months": (performance.best_fund_all_months, performance.BEST_FUND_ALL_MONTHS_SQL),
     "top_k_funds": (performance.top_k_funds, performance.TOP_K_FUNDS_SQL),
     "fund_rank_per_month": (performance.fund_rank_per_month, performance.FUND_RANK_PER_MONTH_SQL),
+    "return_contributions": (performance.return_contributions, performance.RETURN_CONTRIBUTIONS_SQL),
+    "fund_turnover": (performance.fund_turnover, performance.FUND_TURNOVER_SQL),
+    "comparable_fund_returns": (performance.comparable_fund_returns, performance.COMPARABLE_FUND_RETURNS_SQL),
+    "split_adjusted_reconciliation": (
+        reconciliation.split_adjusted_reconciliation, reconciliation.SPLIT_ADJUSTED_RECONCILIATION_SQL
+    ),
     "opening_price_lookup": (performance.opening_price_lookup, performance.OPENING_PRICE_LOOKUP_SQL),
     "cumulative_fund_return": (performance.cumulative_fund_return, performance.CUMULATIVE_FUND_RETURN_SQL),
     "non_cash_positions": (holdings.non_cash_positions, holdings.NON_CASH_POSITIONS_SQL),

@@ -158,3 +158,31 @@ def test_exports_keep_every_value(spark, tmp_path):
     rows = spark.sql(query)
     table_store.write_csv(rows, str(tmp_path / "export.csv"))
     assert bag(table_store.read_csv(spark, str(tmp_path / "export.csv"), rows.schema)) == bag(rows)
+
+
+def test_restatements_end_with_the_merge(spark, folder):
+    from fundlake.operators.restatements import restatements
+    from fundlake.sources.refresh import merged_rows, winning_files
+
+    parse = context.reports(spark, folder).materialized()
+    winners = {(r["source"], r["data_date"]) for r in winning_files(parse).collect()}
+    sides = []
+    for rows in (context.holdings(spark, folder), merged_rows(parse)):
+        sums = collections.defaultdict(lambda: [None, None])
+        for r in {tuple(r): r for r in rows.collect()}.values():
+            held = sums[r["source"], r["data_date"], r["financial_type"], r["symbol"]]
+            for i, amount in enumerate((r["quantity"], r["market_value"])):
+                held[i] = amount if held[i] is None else held[i] + (amount or 0)
+        sides.append({k: v for k, v in sums.items() if k[:2] in winners})
+    stored, landed = sides
+    dates = {k[:2] for k in stored}
+    want = {k: "removed" for k in stored.keys() - landed.keys()}
+    want |= {k: "added" for k in landed.keys() - stored.keys() if k[:2] in dates}
+    for k in stored.keys() & landed.keys():
+        if any((a is None) != (b is None) or (a is not None and abs(a - b) > 1e-9 * max(abs(a), abs(b)))
+               for a, b in zip(stored[k], landed[k])):
+            want[k] = "revised"
+    found = store.report_restatements(spark, folder).collect()
+    assert {tuple(r)[:4]: r["change"] for r in found} == want and len(found) == len(want) > 0
+    merged = store.upsert_report_months(spark, folder)
+    assert restatements(merged, merged_rows(parse), winning_files(parse)).isEmpty()

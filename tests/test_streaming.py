@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundlake.operators.prices import daily_prices, latest_prices
 from fundlake.operators.reconcile import reconcile_prices
 from fundlake.plans import context
+from fundlake.sources.reports import parse_reports
 from fundlake.sources.tables import read_table
 from fundlake.streaming import ingest, reconcile, prices as stream_prices
 from fundlake.streaming.sources import directory_stream
@@ -56,6 +57,12 @@ def test_streaming_ingest_and_reconciliation_with_restarts(spark, tmp_path):
     folder = table_folder("odd")
     files = read_table(spark, folder, "report_files")
     lines = read_table(spark, folder, "report_lines")
+    # A made-up position without a symbol joins a file that loads.
+    headers = lines.filter("line_no = 1 and line = 'FINANCIAL TYPE,SYMBOL,SECURITY NAME,SEDOL,PRICE,QUANTITY,REALISED P/L,MARKET VALUE'")
+    accepted = context.reports(spark, folder).positions_with_file().select("file_id").distinct()
+    chosen = headers.join(accepted, "file_id", "left_semi").agg(F.min("file_id").alias("file_id"))
+    added = chosen.select("file_id", F.lit(9999).alias("line_no"), F.lit("Equities,,Nameless,,5,2,0,10").alias("line"))
+    lines = lines.unionByName(added.filter("file_id is not null"))
     eq, bd = read_table(spark, folder, "equity_prices"), read_table(spark, folder, "bond_prices")
     out_ingest, out_recon = str(tmp_path / "ingest"), str(tmp_path / "recon")
     for chunk in range(CHUNKS):
@@ -73,7 +80,8 @@ def test_streaming_ingest_and_reconciliation_with_restarts(spark, tmp_path):
             out_recon,
             str(tmp_path / "ck_r"),
         ).awaitTermination()
-    parse = context.reports(spark, folder)
+    parse = parse_reports(files, lines)
+    assert parse.positions().filter("symbol is null and security_name = 'Nameless'").count() == 1
     assert bag(ingest.ingested_positions(spark, out_ingest)) == bag(parse.positions())
     # Rejects were written per batch as files arrived.
     rejected = spark.read.parquet(out_ingest + "/rejected").drop("batch_id")
