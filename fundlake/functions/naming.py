@@ -60,6 +60,15 @@ DEFAULT_DATE_SHAPES: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 
+def shapes_of(patterns: Sequence[str]) -> DateShapes:
+    """Date shapes for a caller's own patterns, their matches read in every known format.
+
+    A text fits the formats of one shape only, so trying all of them is safe.
+    """
+    formats = [fmt for _, known in DEFAULT_DATE_SHAPES for fmt in known]
+    return [(pattern, formats) for pattern in patterns]
+
+
 def date_from_name(
     file_name: ColumnOrName,
     shapes: DateShapes = DEFAULT_DATE_SHAPES,

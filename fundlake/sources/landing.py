@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.naming import DEFAULT_DATE_SHAPES, DateShapes, date_from_name, fund_from_name, fund_text, is_csv_name
+from fundlake.session import fresh_dir
 
 LANDING_FOLDER = "in"
 
@@ -119,22 +120,57 @@ def fund_name_collisions(report_files: DataFrame, landing_folder: str = LANDING_
     )
 
 
+def _copies_of_hidden_reports(spark: SparkSession, root: str) -> tuple[str | None, list[tuple]]:
+    """Copies, under visible names, of the reports that Spark's readers skip.
+
+    Spark hides files whose names start with ``_`` or ``.``.  Such reports are
+    rare; their names are listed here, and their bytes stream to the shared
+    folder.  Returns the folder and, for each copy, its name and the original's path,
+    folder, name and time of change in milliseconds.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsc.hadoopConfiguration()
+    escaped = "".join("\\" + ch if ch in r"\*?[]{}" else ch for ch in root)
+    fs = hadoop.Path(root).getFileSystem(conf)
+    hidden = [s for s in fs.globStatus(hadoop.Path(escaped + "/{_,.}*.[cC][sS][vV]")) or () if s.isFile()]
+    if not hidden:
+        return None, []
+    copies = hadoop.Path(fresh_dir(spark, "hidden_reports"))
+    shared = copies.getFileSystem(conf)
+    shared.mkdirs(copies)
+    shared.deleteOnExit(copies)
+    found = []
+    for number, status in enumerate(hidden):
+        hadoop.FileUtil.copy(fs, status.getPath(), shared, hadoop.Path(copies, str(number)), False, conf)
+        found.append((str(number), status.getPath().toString(), status.getPath().getName(), status.getModificationTime()))
+    return copies.toString(), found
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Describe a real folder of delivered files as ``(report_files, report_lines)``.
 
     Files are listed recursively; ``folder`` in the result is the subfolder
     relative to ``folder``'s parent name, so the landing folder itself keeps its
     own name and an ``archive`` below it reads ``<name>/archive``.  Each file's
-    text is split into lines on the executors.
+    text is split into lines on the executors.  Reports of the landing folder
+    itself may have any name; in subfolders, names starting with ``_`` or ``.``
+    are left out.
     """
     root = folder.rstrip("/")
     base_name = root.rsplit("/", 1)[-1]
-    raw = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "modificationTime", "length", "content")
-    )
+
+    def contents(path: str) -> DataFrame:
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return found.select("path", "modificationTime", "length", "content")
+
+    raw = contents(root)
+    copies, hidden = _copies_of_hidden_reports(spark, root)
+    if hidden:
+        names = spark.createDataFrame(hidden, "copy string, original string, name string, changed bigint")
+        copied = contents(copies).withColumn("copy", F.substring_index("path", "/", -1)).join(names, "copy")
+        raw = raw.unionByName(copied.select(
+            F.col("original").alias("path"), F.timestamp_millis("changed").alias("modificationTime"), "length", "content"
+        ))
     # binaryFile paths carry a scheme; strip everything up to the landing folder.
     rel = F.regexp_extract("path", r"^.*?" + _regex_escape(root) + r"/(.*)$", 1)
     files = raw.select(

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from fundlake.sources.landing import file_manifest, read_landing_folder
+from fundlake.functions.naming import shapes_of
 from fundlake.plans.store import load_report_folder
 from fundlake.sources.reports import parse_reports
 from fundlake.sources.store import positions_table
@@ -73,3 +74,19 @@ def test_number_before_a_second_carriage_return_is_bad(spark, tmp_path):
     _write(f"{tmp_path}/in/Kelp.20240131.csv", GOOD.replace("2,1.25,21\r\n", "2,1.25,21\r\r\n"))
     parse = parse_reports(*read_landing_folder(spark, f"{tmp_path}/in"))
     assert [r["n_bad_lines"] for r in parse.rejected_files().collect()] == [1]
+
+
+def test_any_file_name_loads(spark, tmp_path):
+    names = ["_Kelp.20240131.csv", ".Reed.20240131.csv", "Moss 100%.20240131.csv", "Fern+Ivy.2024-01-31 a b.csv", "%41sh.20240131.csv"]
+    root = str(tmp_path / "the in+box")
+    for name in names:
+        _write(f"{root}/{name}", REORDERED)
+    files, lines = read_landing_folder(spark, root)
+    assert {r["file_name"] for r in files.collect()} == set(names)
+    assert lines.select("file_id").distinct().count() == len(names)
+    rejected = load_report_folder(spark, root, str(tmp_path / "t"), date_shapes=shapes_of([r"(\d{8})", r"(\d{4}-\d{2}-\d{2})"]))
+    assert rejected.count() == 0
+    rows = positions_table(spark, str(tmp_path / "t")).read().select("source", "data_date").collect()
+    # A name that starts with a dot has no fund text before its first dot.
+    assert {r["source"] for r in rows} == {"_kelp", "moss_100", "fern_ivy", "41sh"}
+    assert {str(r["data_date"]) for r in rows} == {"2024-01-31"}
