@@ -113,9 +113,9 @@ def _viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarra
     start, length = first[:-1][order], length[order]
     active = np.searchsorted(-length, -np.arange(1, (length[0] if len(length) else 0) + 1), "right")
     n = scores.shape[1]
-    came = np.empty(scores.shape, np.int8)
-    label = np.empty(len(scores), np.int8)
-    stay = np.arange(n, dtype=np.int8)
+    came = np.empty(scores.shape, np.int16)
+    label = np.empty(len(scores), np.int16)
+    stay = np.arange(n, dtype=np.int16)
     last = np.zeros((len(length), n), np.float32)
     for t, m in enumerate(active):
         own = last[:m]
@@ -151,11 +151,12 @@ def _label(column: pa.Array, model: LanguageModel, penalty: float) -> list[pa.Ar
         scores.append(own)
         sizes.append(np.where(script > 0, words.end - words.start, 0))
         first.append(words.first[1:] + total)
-        for row, part in words.rows():
-            lettered[row] = script[part].any()
+        latin = np.r_[0, np.cumsum((words.data | 0x20) - ord("a") < 26)][words.text]
+        lettered[words.row0 : words.row0 + len(latin) - 1] = np.diff(latin) > 0
         total += len(words.start)
     first = np.concatenate(first)
     scores, sizes = (np.concatenate(scores), np.concatenate(sizes)) if scores else (np.zeros((0, n), np.float32), np.zeros(0, int))
+    # Without an ASCII letter there may be others, or only signs such as a multiplication sign.
     unsure = [i for i in np.flatnonzero(~lettered) if column[i].is_valid]
     for i in unsure:
         lettered[i] = any(map(str.isalpha, column[i].as_py()))

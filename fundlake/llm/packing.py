@@ -28,6 +28,7 @@ TEXTS_AT_ONCE = 64
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}  # the vocabulary's only special token
 _WORDS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 _OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
@@ -36,15 +37,17 @@ class ByteTokenizer:
     """Token ids of texts under a byte-level vocabulary, given as a file of ranks.
 
     No token spans a word and the white space after it, so words are encoded
-    once and remembered, up to ``remembered`` of them at a time.
+    once and remembered, up to ``remembered`` of them at a time.  A text of
+    ``special`` becomes its id wherever it occurs.
     """
 
-    def __init__(self, rank_file: str, remembered: int = 400_000):
+    def __init__(self, rank_file: str, special: dict[str, int] = SPECIAL, remembered: int = 400_000):
         import tiktoken
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.special = tuple(special)
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
@@ -52,6 +55,9 @@ class ByteTokenizer:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         encode, packed = self.encoding.encode_ordinary, []
         for text in texts:
+            if any(token in text for token in self.special):
+                packed.append(array("I", self.encoding.encode(text, allowed_special="all")).tobytes())
+                continue
             # Cutting is safe at ASCII white space only where no other white space can adjoin it.
             words = [text] if _OTHER_SPACE.search(text) else _WORDS.findall(text)
             if len(words) == 1:
