@@ -12,13 +12,17 @@ holds it, on their exact shingles: stretches of at least ``least_words`` words
 whose Jaccard similarity with that document's text is high enough are repeats.
 That document may hold only a part of what two later ones share.  So those that
 it leaves with other words near the band meet again over the band together with
-each shingle that the first document lacks, until no two are left.  Repeats of
-repeats are joined into components, and the first document keeps its copy.
+each shingle of such words, until no two are left that were not compared.
+Shingles that reach into the shared words are left out: a common line is followed
+by the same word in many documents that have nothing else in common.  A place that
+has found a source looks for no other.  Repeats of repeats are joined into
+components, and the first document keeps its copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,10 @@ from fundlake.llm.storage import Scratch
 from fundlake.llm.words import mix, shingles, words_of
 
 SHINGLE = 5
+COMPARED = (
+    "row bigint, source bigint, spans array<struct<start: bigint, end: bigint, at: bigint>>, "
+    "bands array<struct<band: bigint, first: bigint, last: bigint>>"
+)
 
 
 def _bands(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,29 +92,40 @@ def _repeated(shared: np.ndarray, least_words: int, similarity: float) -> list[t
     return found
 
 
+def _telling(shared: np.ndarray) -> np.ndarray:
+    """The shingles that tell a text apart from another: those that the other lacks, but for
+    the ones at the edges of such places, which hold words of both."""
+    places = np.flatnonzero(np.diff(np.r_[False, ~shared, False].astype(np.int8))).reshape(-1, 2)
+    first, last = places[:, 0], places[:, 1] - 1
+    # A single changed word is in the middle of its place.
+    edge = np.minimum(SHINGLE - 1, (last - first) // 2)
+    first, last = np.where(first > 0, first + edge, 0), np.where(last < len(shared) - 1, last - edge, last)
+    size = np.maximum(last - first + 1, 0)
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
 def _further_bands(
     words: np.ndarray, other: np.ndarray, shared: np.ndarray, found: list[tuple[int, int]], source: int, least_words: int
-) -> np.ndarray:
-    """Each common band of two texts with each shingle near it that the other text lacks.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each common band of two texts with each shingle near it that tells them apart.
 
-    Where the band is in a repeated stretch, only the stretch counts as near.  The
-    lowest bit is set for bands outside of such stretches, which look for a source.
+    Where the band is in a repeated stretch, only the stretch counts as near.  Also
+    returns the word where each band starts.
     """
     (bands, at), (known, _) = _bands(words, least_words), _bands(other, least_words)
     common = np.isin(bands, known, assume_unique=True)
-    bands, at, missing = bands[common], at[common], np.flatnonzero(~shared)
     run = _run_length(least_words)
-    low, high, seeking = at + run - least_words, at + least_words - SHINGLE, np.ones(len(at), np.uint64)
+    bands, at, missing = bands[common], at[common], _telling(shared)
+    low, high = at + run - least_words, at + least_words - SHINGLE
     for first, last in found:
         inside = (at >= first) & (at + run <= last)
-        seeking[inside] = 0
         low[inside], high[inside] = np.maximum(low[inside], first), np.minimum(high[inside], last - SHINGLE)
     begin, end = np.searchsorted(missing, low), np.searchsorted(missing, high, "right")
     size = np.maximum(end - begin, 0)
     near = missing[np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)]
     keys = np.repeat(mix(bands, 5), size) + mix(shingles(words, SHINGLE)[near], 6)
-    keys = mix(keys ^ mix(np.array([source], np.uint64), 7), 8)
-    return np.unique(keys & ~np.uint64(1) | np.repeat(seeking, size))
+    keys, first = np.unique(mix(keys ^ mix(np.array([source], np.uint64), 7), 8), return_index=True)
+    return keys, np.repeat(at, size)[first]
 
 
 def repeated_passages(docs: DataFrame, scratch: Scratch, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -123,7 +142,7 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, least_words: int = 50,
             for words in words_of(batch.column(1)):
                 bands = [_bands(words.hash[own], least_words)[0] for _, own in words.rows()]
                 number = np.repeat(rows[words.row0 : words.row0 + len(bands)], [len(b) for b in bands])
-                yield pa.record_batch([number, (np.concatenate(bands) | np.uint64(1)).view(np.int64)], names=["row", "band"])
+                yield pa.record_batch([number, np.concatenate(bands).view(np.int64)], names=["row", "band"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("at", pa.int64())]))
@@ -145,33 +164,53 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, least_words: int = 50,
                         {"start": int(start[a]), "end": int(end[b - 1]), "at": int(there_start[np.sort(m)[len(m) // 2]])}
                         for (a, b), m in zip(found, middle)
                     ])
-                    further.append(_further_bands(words.hash[own], there, shared, found, sources[row], least_words).view(np.int64))
-            ends = np.cumsum([0, *map(len, further)], dtype=np.int32)
-            bands = pa.ListArray.from_arrays(ends, np.concatenate(further) if further else np.empty(0, np.int64))
+                    keys, at = _further_bands(words.hash[own], there, shared, found, sources[row], least_words)
+                    further.append((keys.view(np.int64), start[at], end[at + _run_length(least_words) - 1]))
+            ends = np.cumsum([0, *(len(keys) for keys, _, _ in further)], dtype=np.int32)
+            columns = [np.concatenate(c) for c in zip(*further)] or [np.empty(0, np.int64)] * 3
+            bands = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["band", "first", "last"]))
             yield pa.record_batch([*batch.columns[:2], pa.array(spans, spans_type), bands], names=["row", "source", "spans", "bands"])
 
-    bands = scratch.keep(docs.select("row", "text").mapInArrow(index, "row bigint, band bigint"))
-    texts, found = None, None
+    # Equal texts are one repeat each; only the first of them is searched for others.
+    named = docs.select("row", F.md5("text").alias("name")).filter("name is not null")
+    equal = scratch.keep(named.join(named.groupBy("name").agg(F.min("row").alias("source")), "name").filter("row > source"))
+    copies = docs.select("row", "text").join(equal.select("row", "source"), "row").filter(
+        F.regexp_count("text", F.lit(r"[^ \t-\r]+")) >= least_words
+    )
+    size = F.octet_length("text").cast("bigint")
+    found = copies.select("row", "source", F.lit(0).cast("bigint").alias("start"), size.alias("end"), F.expr("octet_length(text) div 2").alias("at"))
+    docs = docs.select("row", "text").join(equal, "row", "left_anti")
+    bands = scratch.keep(docs.mapInArrow(index, "row bigint, band bigint"))
+    pairs = scratch.keep(_with_first_holder(bands).select("row", "source").distinct())
+    scratch.drop(bands)
+    met = pairs.select("row").unionByName(pairs.select(F.col("source").alias("row"))).distinct()
+    texts = scratch.keep(docs.join(met, "row", "left_semi"))
+    met, further = [pairs], []
     while True:
-        marked = bands.select("row", F.expr("band | 1").alias("band"), F.expr("if(band & 1 = 1, row, null)").alias("open"))
-        first = marked.groupBy("band").agg(F.min("row").alias("source"), F.max("open").alias("last")).filter("last > source")
-        pairs = marked.join(first.select("band", "source"), "band").filter("row > source").select("row", "source").distinct()
-        pairs = scratch.keep(pairs)
-        scratch.drop(bands)
-        if texts is None:
-            met = pairs.select("row").unionByName(pairs.select(F.col("source").alias("row"))).distinct()
-            texts = scratch.keep(docs.select("row", "text").join(met, "row", "left_semi"))
-        elif pairs.isEmpty():
-            return found
         compared = scratch.keep(
             pairs.join(texts, "row").join(texts.select(F.col("row").alias("source"), F.col("text").alias("other")), "source")
-            .select("row", "source", "text", "other")
-            .mapInArrow(compare, "row bigint, source bigint, spans array<struct<start: bigint, end: bigint, at: bigint>>, bands array<bigint>")
+            .select("row", "source", "text", "other").mapInArrow(compare, COMPARED)
         )
-        scratch.drop(pairs)
-        spans = compared.select("row", "source", F.inline("spans"))
-        found = spans if found is None else found.unionByName(spans)
-        bands = scratch.keep(compared.select("row", F.explode("bands").alias("band")))
+        found = found.unionByName(scratch.keep(compared.select("row", "source", F.inline("spans"))))
+        further.append(scratch.keep(compared.select("row", F.inline("bands"))))
+        scratch.drop(compared)
+        # A place that has a source looks for no other, but may be one for later documents.
+        known = found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("known"))
+        explained = F.exists("known", lambda span: (span["start"] <= F.col("first")) & (span["end"] >= F.col("last")))
+        # Only a band with a new holder can bring documents together that did not meet before.
+        fresh = reduce(DataFrame.unionByName, further).join(further[-1].select("band").distinct(), "band", "left_semi")
+        pairs = _with_first_holder(fresh).join(known, "row", "left")
+        pairs = pairs.filter(~F.coalesce(explained, F.lit(False))).select("row", "source").distinct()
+        pairs = scratch.keep(pairs.join(reduce(DataFrame.unionByName, met), ["row", "source"], "left_anti"))
+        if pairs.isEmpty():
+            return found
+        met.append(pairs)
+
+
+def _with_first_holder(bands: DataFrame) -> DataFrame:
+    """The bands that several rows hold, but for those of the first one, with its number as ``source``."""
+    first = bands.groupBy("band").agg(F.min("row").alias("source"), F.max("row").alias("last_row")).filter("last_row > source")
+    return bands.join(first.select("band", "source"), "band").filter("row > source")
 
 
 def _first_sources(found: DataFrame, scratch: Scratch) -> DataFrame:
