@@ -22,7 +22,6 @@ components, and the first document keeps its copy.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -178,32 +177,33 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, least_words: int = 50,
         F.regexp_count("text", F.lit(r"[^ \t-\r]+")) >= least_words
     )
     size = F.octet_length("text").cast("bigint")
-    found = copies.select("row", "source", F.lit(0).cast("bigint").alias("start"), size.alias("end"), F.expr("octet_length(text) div 2").alias("at"))
+    whole = copies.select("row", "source", F.lit(0).cast("bigint").alias("start"), size.alias("end"), F.expr("octet_length(text) div 2").alias("at"))
+    found = [scratch.keep(whole)]
     docs = docs.select("row", "text").join(equal, "row", "left_anti")
     bands = scratch.keep(docs.mapInArrow(index, "row bigint, band bigint"))
     pairs = scratch.keep(_with_first_holder(bands).select("row", "source").distinct())
     scratch.drop(bands)
-    met = pairs.select("row").unionByName(pairs.select(F.col("source").alias("row"))).distinct()
-    texts = scratch.keep(docs.join(met, "row", "left_semi"))
+    either = pairs.select("row").unionByName(pairs.select(F.col("source").alias("row"))).distinct()
+    texts = scratch.keep(docs.join(either, "row", "left_semi"))
     met, further = [pairs], []
     while True:
         compared = scratch.keep(
             pairs.join(texts, "row").join(texts.select(F.col("row").alias("source"), F.col("text").alias("other")), "source")
             .select("row", "source", "text", "other").mapInArrow(compare, COMPARED)
         )
-        found = found.unionByName(scratch.keep(compared.select("row", "source", F.inline("spans"))))
+        found.append(scratch.keep(compared.select("row", "source", F.inline("spans"))))
         further.append(scratch.keep(compared.select("row", F.inline("bands"))))
         scratch.drop(compared)
         # A place that has a source looks for no other, but may be one for later documents.
-        known = found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("known"))
+        known = scratch.together(found).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("known"))
         explained = F.exists("known", lambda span: (span["start"] <= F.col("first")) & (span["end"] >= F.col("last")))
         # Only a band with a new holder can bring documents together that did not meet before.
-        fresh = reduce(DataFrame.unionByName, further).join(further[-1].select("band").distinct(), "band", "left_semi")
+        fresh = scratch.together(further).join(further[-1].select("band").distinct(), "band", "left_semi")
         pairs = _with_first_holder(fresh).join(known, "row", "left")
         pairs = pairs.filter(~F.coalesce(explained, F.lit(False))).select("row", "source").distinct()
-        pairs = scratch.keep(pairs.join(reduce(DataFrame.unionByName, met), ["row", "source"], "left_anti"))
+        pairs = scratch.keep(pairs.join(scratch.together(met), ["row", "source"], "left_anti"))
         if pairs.isEmpty():
-            return found
+            return scratch.together(found)
         met.append(pairs)
 
 

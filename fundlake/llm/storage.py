@@ -35,6 +35,10 @@ class Scratch:
         self.paths[id(kept)] = path
         return kept
 
+    def together(self, kept: list[DataFrame]) -> DataFrame:
+        """The rows of several kept tables with the same columns, in one scan."""
+        return self.spark.read.schema(kept[0].schema).parquet(*(self.paths[id(table)] for table in kept))
+
     def drop(self, kept: DataFrame) -> None:
         """Remove a table that ``keep`` wrote and that nothing reads any more."""
         path = self.paths.pop(id(kept))
