@@ -80,7 +80,7 @@ def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability; a seventh of them is kept from training."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = language.held_out("doc_id", 7, 2)
-    scored = scoring.score_texts(docs, docs.filter(~held_out))
+    scored = scoring.score_texts(docs, ~held_out)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
