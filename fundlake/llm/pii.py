@@ -12,7 +12,10 @@ personal, and decides on the candidates.
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,16 +26,21 @@ from pyspark.sql import functions as F
 from fundlake.llm.storage import Scratch
 
 KINDS = ("email", "ip", "card", "phone", "credential")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+# An address is found by its sign first and then extended to both sides, and a number
+# starts where its digits start: the time grows with the text's length, not its square.
+LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 OTHER_THAN_DIGITS = re.compile(r"[^0-9]+")
 
 # Candidates beyond the strict patterns.
+SPELLED_DOMAIN = re.compile(r" ?[\[(]at[\])] ?[\w-]++(?: ?[\[(]dot[\])] ?[\w-]++)++", re.I)
+SPELLED_LOCAL_PART = re.compile(r"[\w.+-]*+")
+WORD_EDGE = re.compile(r"\b[\w.+-]")
 WIDER = (
-    ("email", re.compile(r"\b[\w.+-]+ ?[\[(]at[\])] ?[\w-]+(?: ?[\[(]dot[\])] ?[\w-]+)+", re.I)),
     ("phone", re.compile(r"(?<![\w.+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-]|\.[0-9])")),
     ("credential", re.compile(r"(?<![\w+/=-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Za-z])[A-Za-z0-9_+/-]{16,}(?![\w+/-])")),
 )
@@ -53,11 +61,35 @@ def _luhn(digits: str) -> bool:
     return (sum(numbers[::2]) + sum(sum(divmod(2 * d, 10)) for d in numbers[1::2])) % 10 == 0
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """The places of e-mail addresses, leftmost first."""
+    end = 0
+    for m in DOMAIN.finditer(text):
+        before = text[end : m.start()]
+        start = end + len(before.rstrip(LOCAL_PART))
+        end = m.start() + 1
+        if start < m.start():
+            yield start, m.end()
+            end = m.end()
+
+
+def _spelled_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """The places of addresses such as ``name (at) host (dot) org``, leftmost first."""
+    end = 0
+    for m in SPELLED_DOMAIN.finditer(text):
+        length = SPELLED_LOCAL_PART.match(text[end : m.start()][::-1]).end()
+        edge = WORD_EDGE.search(text, m.start() - length, m.start())
+        end = m.start() + 1
+        if edge:
+            yield edge.start(), m.end()
+            end = m.end()
+
+
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind number, end)`` of the strict patterns, leftmost first in each kind."""
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        found += [(start, 0, end) for start, end in _addresses(text)]
     if DIGIT.search(text):
         found += [
             (m.start(), 1, m.end()) for m in IP.finditer(text)
@@ -99,19 +131,20 @@ def _votes(kind: str, span: str, before: str) -> tuple[int, int]:
     return sum((v + 1) * 3**i for i, v in enumerate(votes)), shape
 
 
-WIDER_KINDS = [kind for kind, _ in WIDER]
+WIDER_KINDS = ["email", *(kind for kind, _ in WIDER)]
 
 
 def _candidates(text: str) -> list[dict]:
     strict = strict_spans(text)
     found = [(start, kind, end, True, 0, 0) for start, kind, end in strict]
-    for name, pattern in WIDER:
-        if name == "email" and "at" not in text or name != "email" and not DIGIT.search(text):
-            continue
-        for m in pattern.finditer(text):
-            if not any(start < m.end() and m.start() < end for start, _, end in strict):
-                votes, shape = _votes(name, m[0], text[max(0, m.start() - 40) : m.start()])
-                found.append((m.start(), KINDS.index(name), m.end(), False, votes, shape))
+    wider = [("email", *place) for place in _spelled_addresses(text)]
+    if DIGIT.search(text):
+        wider += [(name, *m.span()) for name, pattern in WIDER for m in pattern.finditer(text)]
+    starts, ends = [s[0] for s in strict], [0, *accumulate((s[2] for s in strict), max)]
+    for name, start, end in wider:
+        if ends[bisect_left(starts, end)] <= start:  # no strict span overlaps
+            votes, shape = _votes(name, text[start:end], text[max(0, start - 40) : start])
+            found.append((start, KINDS.index(name), end, False, votes, shape))
     names = ("kind", "start", "end", "strict", "votes", "shape")
     return [dict(zip(names, (KINDS[k], s, e, strict, v, f))) for s, k, e, strict, v, f in sorted(found)]
 
