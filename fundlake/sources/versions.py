@@ -7,6 +7,9 @@ marker, so they see all partitions of a replacement or none, and never a
 partition half replaced.  A job that stops before the marker leaves the table as
 it was.
 
+The partitions of a replacement share its files.  The number of files follows the
+amount of data, so a table may have any number of small partitions.
+
 A folder is written again once neither the valid list nor the one before it names
 it.  Storage therefore stays bounded, and a reader may finish while the next
 replacement is published.
@@ -76,8 +79,7 @@ class VersionedTable:
         place = next(n for n in range(len(used) + 1) if n not in used)
         if self.keys:
             rows = rows.hint("rebalance", *self.keys)
-        writer = rows.select(*self.schema.names).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.keys).parquet(f"{self.path}/{PLACE}={place}")
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{PLACE}={place}")
         return place
 
     def _rows(self, places: list[int]) -> DataFrame:

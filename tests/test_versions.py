@@ -59,3 +59,12 @@ def test_streams_and_samples_over_folders_of_part_files(spark, tmp_path):
     assert streaming.streaming_report_ingest(spark, parts).count() > 0
     drawn = [sorted(map(repr, reconciliation.sampled_reconciliation(spark, f).collect())) for f in (folder, parts)]
     assert drawn[0] and drawn[0] == drawn[1]
+
+
+def test_many_small_partitions_share_files(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), "k string, day date, v bigint", ("k", "day"))
+    rows = spark.range(3000).selectExpr("concat('k', id % 50) k", "date_add(date'2020-01-31', cast(id div 50 as int)) day", "id v")
+    table.replace(rows)
+    table.replace(rows.filter("v < 10").withColumn("v", -rows["v"]), emptied=rows.filter("v >= 2990"))
+    assert sorted(r["v"] for r in table.read().collect()) == [*range(-9, 1), *range(10, 2990)]
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) < 50
