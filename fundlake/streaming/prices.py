@@ -51,6 +51,20 @@ def merge_daily(table: VersionedTable, updates: DataFrame, batch_id: int) -> Non
     table.replace(kept.select(*updates.columns).unionByName(updates), batch_id)
 
 
+def add_quotes(table: VersionedTable, days: DataFrame, batch_id: int) -> None:
+    """Merge the daily prices of new quotes into the daily table.
+
+    A day that is stored already keeps its winning quote unless a new one beats
+    it, and counts both; quotes without an instrument or day are left out.
+    """
+    days = days.dropna(subset=list(DAY_KEYS)).select(*DAILY_COLUMNS).withColumn("price_month", F.trunc("price_date", "month"))
+    stored = table.read().join(days.select("price_month").distinct(), "price_month", "left_semi")
+    merged = stored.select(*days.columns).unionByName(days).groupBy(*DAY_KEYS, "price_month").agg(
+        F.max(F.struct("last_time", "price")).alias("last"), F.sum("n_quotes").alias("n_quotes")
+    )
+    table.replace(merged.select(*DAY_KEYS, "last.price", "last.last_time", "n_quotes", "price_month"), batch_id)
+
+
 def start_daily_prices(
     equity_stream: DataFrame,
     bond_stream: DataFrame,

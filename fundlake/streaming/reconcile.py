@@ -5,9 +5,8 @@ Report files and feed rows arrive on streams.  Each micro-batch:
 1. parses its report files into positions, appended to a position log
    partitioned by batch id;
 2. appends its quotes to a quote log partitioned by price month and batch id;
-3. recomputes the daily prices of the instrument-days it touched from the
-   quote log (partition pruning reads only the touched months) and merges
-   them into the daily table, so a late quote revises its day;
+3. reduces its own quotes to days and merges them with the same days of the
+   daily table, so a late quote revises its day and no earlier quote is read again;
 4. re-reconciles the positions of the instruments it touched against the
    daily table and rewrites the result buckets holding them, keeping the
    other instruments' stored rows.
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlake.operators.prices import DAY_KEYS, INSTRUMENT_KEYS, daily_prices
+from fundlake.operators.prices import INSTRUMENT_KEYS, daily_prices
 from fundlake.operators.reconcile import reconcile_prices
 from fundlake.schema import POSITION_COLUMNS, PRICE_COLUMNS, POSITIONS_SCHEMA, RECONCILIATION_COLUMNS
 from fundlake.session import ensure_checkpoint_dir
@@ -34,7 +33,7 @@ from fundlake.sources import store
 from fundlake.sources.prices import conform_prices
 from fundlake.sources.reports import parse_reports
 from fundlake.sources.versions import VersionedTable
-from fundlake.streaming.prices import daily_table, merge_daily
+from fundlake.streaming.prices import add_quotes, daily_table
 
 BUCKETS = 64
 FILE_COLUMNS = ("file_id", "folder", "file_name", "size_bytes", "arrived_at")
@@ -73,6 +72,13 @@ def _positions_schema() -> T.StructType:
     )
 
 
+def _quotes_schema(quotes: DataFrame) -> T.StructType:
+    return T.StructType(
+        list(quotes.schema.fields)
+        + [T.StructField("price_month", T.DateType()), T.StructField("batch_id", T.LongType())]
+    )
+
+
 def process_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -96,12 +102,12 @@ def process_batch(
         ("price_month", "batch_id"),
     )
 
-    # Daily prices of the touched instrument-days, recomputed from the whole log.
-    touched_days = quotes.select(*DAY_KEYS).distinct().withColumn("price_month", F.trunc("price_date", "month"))
-    if not touched_days.isEmpty():
-        log = spark.read.parquet(base + "/quotes")
-        days = log.join(touched_days, [*DAY_KEYS, "price_month"], "left_semi").select(*PRICE_COLUMNS)
-        merge_daily(daily_prices_table, daily_prices(days), batch_id)
+    # What the batch brought, read back from the logs: nothing is parsed a second time.
+    new_positions = store.read_or_empty(spark, base + "/positions", _positions_schema()).filter(F.col("batch_id") == batch_id)
+    log = store.read_or_empty(spark, base + "/quotes", _quotes_schema(quotes))
+    quotes = log.filter(F.col("batch_id") == batch_id).select(*PRICE_COLUMNS)
+    if not quotes.isEmpty():
+        add_quotes(daily_prices_table, daily_prices(quotes), batch_id)
 
     # Instruments this batch touched: new positions or new quotes.
     touched = (

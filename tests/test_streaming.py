@@ -90,3 +90,19 @@ def test_streaming_ingest_and_reconciliation_with_restarts(spark, tmp_path):
         parse.positions_with_file(), context.daily(spark, folder), keep=["file_id"], ordered=False
     ).select("file_id", "source", "data_date", "symbol", "fin_type", "ref_price_date", "ref_price", "fund_price", "diff")
     assert bag(reconcile.read_reconciliation(spark, out_recon)) == bag(want)
+
+
+def test_late_quotes_revise_stored_days_without_earlier_quotes(spark, tmp_path):
+    # Made-up quotes: a late one that wins its day, one that does not, and one without a price.
+    schema = "financial_type string, symbol string, price_date date, price_time timestamp_ntz, price double"
+    quotes = spark.sql("""
+        select 'Equities' financial_type, s symbol, date(t) price_date, cast(t as timestamp_ntz) price_time, cast(p as double) price, b
+        from values ('A', '2024-01-02 10:00:00', 5, 0), ('A', '2024-01-02 16:00:00', 6, 1), ('A', '2024-01-03 16:00:00', 7, 0),
+          ('A', '2024-01-03 09:00:00', 8, 1), ('B', '2024-01-02 10:00:00', 1, 0), ('B', '2024-01-02 10:00:00', null, 1),
+          ('B', '2024-02-02 10:00:00', 2, 1) as q(s, t, p, b)
+    """)
+    table = stream_prices.daily_table(spark, str(tmp_path / "daily"))
+    for batch in (0, 1, 1):  # the last batch is repeated, as after a failure
+        rows = spark.createDataFrame(quotes.filter(F.col("b") == batch).drop("b").collect(), schema)
+        stream_prices.add_quotes(table, daily_prices(rows), batch)
+    assert bag(stream_prices.read_daily(spark, str(tmp_path / "daily"))) == bag(daily_prices(quotes))
