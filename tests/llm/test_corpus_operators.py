@@ -406,6 +406,16 @@ def test_toxic_terms_are_learned_from_copied_texts_too(spark):
     assert "snarvob" in weights and "plimdek" not in weights
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    rows = 60_000
+    docs = spark.range(rows).selectExpr("id AS doc_id", "concat('a', id, ' kalom b', id, ' c', id) AS text")
+    labels = spark.range(rows).selectExpr("id AS doc_id", "int(id % 10 = 0) AS toxic")
+    assert toxicity.labelled_texts(docs, labels).count() == rows
+    terms = toxicity.train(docs, labels)
+    assert terms.letters.counts["ka"]["l"] == rows
+    assert terms.rest == pytest.approx(rows / 10 / (rows + 20) / 2)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = frame(spark, [(1, "x")]).filter("doc_id > 1")
     ranks, model = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
