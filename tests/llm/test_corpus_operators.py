@@ -327,6 +327,20 @@ def test_pieces_equal_the_library_and_decode(spark, odd_docs):
     assert sorted([tuple(r) for r in found], key=repr) == sorted(expected, key=repr)
 
 
+def test_new_words_reuse_the_pieces_of_known_beginnings(monkeypatch):
+    import sentencepiece
+
+    model = tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    words = made_up_words(20_000, 9, "ing tion ka 日 é lo st 🙂 er th ae 12 X -") + ["ab日" * n for n in range(1, 60)]
+    tried, follows = [], subwords.PieceTransducer._may_follow
+    monkeypatch.setattr(subwords.PieceTransducer, "_may_follow", lambda *pair: tried.append(1) or follows(*pair))
+    transducer = subwords.PieceTransducer(model)
+    ids = transducer.encode(" ".join(words))
+    assert np.frombuffer(ids, np.int32).tolist() == library.encode(" ".join(words))
+    assert len(tried) < sum(map(len, set(words))) / 2
+
+
 def test_fingerprints_add_up_and_tell_texts_apart(spark, odd_docs):
     rows = {r["doc_id"]: r["v"] for r in multiset.with_lanes(
         frame(spark, [(1, "One.\nTwo.\n"), (2, "Two.\nOne.\n"), (3, "One.\n"), (4, "Two.\n"), (5, None)]), "text", "v"
