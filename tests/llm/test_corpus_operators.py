@@ -10,10 +10,12 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -381,6 +383,18 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r["doc_id"] for r in language.with_known_language(docs, model).collect()} == {1, 2, 6}
 
 
+def test_naming_languages_takes_little_memory():
+    weights, scripts = np.zeros((2, language.FEATURES), np.float32), np.zeros((language.SCRIPTS, 2), np.float32)
+    model = language.LanguageModel(["en", "fr"], weights, scripts)
+    texts = pa.array([" ".join(made_up_words(200, i)) for i in range(2000)])
+    tracemalloc.start()
+    try:
+        language._label(texts, model, 12.0)
+        assert tracemalloc.get_traced_memory()[1] < 25 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_sees_through_disguise(spark):
     # "blorgo" is an invented insult.
     rows = []
