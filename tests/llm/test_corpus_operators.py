@@ -81,6 +81,13 @@ def test_similar_documents_match_all_pairs(spark, odd_docs):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_similar_documents_leave_few_tables_behind(spark, odd_docs, monkeypatch):
+    made = []
+    monkeypatch.setattr(jaccard, "Scratch", lambda *of: made.append(Scratch(*of)) or made[-1])
+    jaccard.similar_documents(frame(spark, odd_docs)).count()
+    assert len(made) == 1 and len(made[0].paths) <= 6
+
+
 def test_one_document_of_each_component_stays(spark, odd_docs):
     kept = jaccard.one_of_each(frame(spark, odd_docs), words=4, percent=85)
     classes = jaccard.similar_documents(frame(spark, odd_docs).withColumn("doc_id", F.xxhash64("doc_id", "text")))
