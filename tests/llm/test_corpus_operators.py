@@ -159,6 +159,17 @@ def test_passages_are_found_behind_a_first_document_with_a_part_of_them(spark):
         assert found[i]["text"] == " ".join(own[i] * 2) and found[i]["source_ids"] == [source]
 
 
+def test_removed_copies_are_linked_without_meeting_every_passage(spark):
+    # Forty passages of row 50 overlap, and forty later rows have copies in them; row 99 has one outside.
+    passage = [(50, i, i, 100 + i, 500, i) for i in range(40)]
+    copies = [(60 + i, 50, 0, 80, 40 + i, 100 + i) for i in range(39)] + [(99, 50, 0, 80, 300, 200)]
+    found = spark.createDataFrame(passage + copies, "row bigint, source bigint, start bigint, end bigint, at bigint, node bigint")
+    links = passages._links(found).collect()
+    assert len(links) <= len(passage) + len(copies)
+    assert {r["a"] for r in links} == {*range(40), *range(100, 139)} and len({r["b"] for r in links}) == 1
+    assert {r["a"] for r in links if r["again"]} == set(range(100, 139))
+
+
 def test_edited_passages_always_have_a_band_in_common():
     draw = np.random.default_rng(4)
     similar = met = 0
